@@ -9,7 +9,9 @@ Full ranks (every candidate numbered) cannot be cut early.  A plain window
 per request would put a huge request in one task, so ``rank_within`` range-
 partitions on (group, order) instead: a big group spreads over many
 partitions, each numbers its rows locally, and a small per-(group,
-partition) count table supplies the offsets.
+partition) count table supplies the offsets.  The positioned rows are
+checkpointed to the shared checkpoint folder, so the counts and the rows
+read one and the same partition layout.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from homematch.functions.hashing import seeded_hash
 from homematch.operators.matching import maybe_broadcast
+from homematch.session import shared_root
 
 # Bytes per row of the (group, partition) offset table.
 _OFFSET_ROW_BYTES = 40
@@ -43,9 +46,10 @@ def rank_within(df: DataFrame, group: str, order: list[str], out: str,
     # Within a range partition the rows of a group are contiguous and
     # sorted, so a row's position in the partition minus the group's first
     # position is its local rank.
+    shared_root(spark)
     positioned = ranged.select(
         "*", F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_pos"))
+        F.monotonically_increasing_id().alias("_pos")).checkpoint(eager=True)
     spans = positioned.groupBy(group, "_part").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
