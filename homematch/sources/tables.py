@@ -56,9 +56,16 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     table can keep growing by new files while the stream runs.
     """
     declared = schemas.TABLES[name]
+    path = table_path(tables_dir, name)
     # Check the data already there before starting, as the batch reader does.
-    check_schema(name, spark.read.parquet(table_path(tables_dir, name)).schema, declared)
+    existing = spark.read.parquet(path)
+    check_schema(name, existing.schema, declared)
     reader = spark.readStream.format("parquet").schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(tables_dir, name))
+    files = existing.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single_file:
+        # A one-file table: watch its folder for files of that exact name.
+        return reader.option("pathGlobFilter", f"{name}.parquet").load(tables_dir)
+    return reader.load(path)
