@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from homematch.operators.requests import NO_HOMES
 from homematch.schemas import FEATURES
 from homematch.session import broadcast_limit_bytes
+from homematch.sources.tables import spread_small_scan
 
 # Bytes per request row in the broadcast side of the candidate join: the
 # id, type label, key, four bounds and three location parts.
@@ -88,7 +89,9 @@ def match_candidates(searchable: DataFrame, listings: DataFrame,
         searchable_rows = searchable.count()
     req = maybe_broadcast(searchable.select(*REQUEST_MATCH_COLUMNS), searchable_rows,
                           REQUEST_ROW_BYTES)
-    keys = listing_keys(searchable_listings(listings))
+    narrow = searchable_listings(listings).select(
+        "id", "property_type", "price", "year_built", "state", "city", "zip", *FEATURES)
+    keys = listing_keys(spread_small_scan(narrow))
     cond = [
         keys.type_label == req.type_label,
         keys.key_kind == req.key_kind,

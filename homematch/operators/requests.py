@@ -13,6 +13,7 @@ from homematch.functions import json as J
 from homematch.functions.lookup import PROPERTY_TYPE_LABELS, property_type_label
 from homematch.functions.text import blank_to_null, title_case
 from homematch.schemas import FEATURES
+from homematch.sources.tables import spread_small_scan
 
 INVALID_REQUEST = "Invalid request."
 NO_LOCATION = "No location parameters found."
@@ -51,7 +52,8 @@ def parse_requests(raw: DataFrame, json_col: str = "body") -> DataFrame:
     keys are ignored.  Anything else (a missing key, ``"2"`` for a number,
     truncated text, a non-object) gives ``well_formed = false`` and nulls.
     """
-    parsed = raw.select("request_id", "user_id", "ts", J.parse(F.col(json_col)).alias("_v"))
+    parsed = spread_small_scan(raw).select(
+        "request_id", "user_id", "ts", J.parse(F.col(json_col)).alias("_v"))
     v = F.col("_v")
     checks = [J.present_and_typed(J.field(v, path), test) for _, path, test, _ in REQUEST_FIELDS]
     well_formed = J.is_object(v)

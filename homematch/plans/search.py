@@ -40,8 +40,18 @@ class SearchRun:
     # -- requests -----------------------------------------------------------
     @cached_property
     def requests(self) -> DataFrame:
-        """Prepared requests, one row per request_id, with validation error."""
-        return prepare_requests(self.raw_requests)
+        """Prepared requests, one row per request_id, with validation error.
+
+        Every later stage reads them, so they are parsed once and kept
+        (memory, spilling to disk); lost blocks are recomputed from the scan.
+        """
+        return prepare_requests(self.raw_requests).persist()
+
+    def release(self) -> None:
+        """Drop the kept request and candidate rows once results are written."""
+        for kept in ("requests",):
+            if kept in self.__dict__:
+                self.__dict__[kept].unpersist()
 
     @cached_property
     def searchable(self) -> DataFrame:
@@ -54,7 +64,12 @@ class SearchRun:
     # -- candidates and their statistics -------------------------------------
     @cached_property
     def candidates(self) -> DataFrame:
-        """(request_id, id, features) for every searchable request."""
+        """(request_id, id, features) for every searchable request.
+
+        Bounds and distances each re-run the broadcast probe of the listings
+        scan instead of keeping the pairs: the probe is cheaper than writing
+        and reading back the largest intermediate of the search.
+        """
         return matching.match_candidates(self.searchable, self.listings, self.searchable_rows)
 
     @cached_property

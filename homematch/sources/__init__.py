@@ -1,7 +1,8 @@
 """Readers for the package's tables, batch and streaming."""
 
 from homematch.sources.tables import (
-    SchemaMismatch, read_table, read_table_stream, table_path,
+    SchemaMismatch, read_table, read_table_stream, spread_small_scan, table_path,
 )
 
-__all__ = ["SchemaMismatch", "read_table", "read_table_stream", "table_path"]
+__all__ = ["SchemaMismatch", "read_table", "read_table_stream", "spread_small_scan",
+           "table_path"]

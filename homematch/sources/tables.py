@@ -47,6 +47,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan produced too few partitions.
+
+    A table stored as a handful of large row groups scans in as many tasks,
+    which would leave the work downstream of a broadcast join (probing,
+    scoring, local sorting) on a few cores.  Large tables already scan in
+    many tasks and are returned unchanged, so this adds no shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files as a stream, in file order, with its declared schema.
