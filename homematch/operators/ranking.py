@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homematch.functions.hashing import seeded_hash
+from homematch.functions.hashing import seeded_scramble
 from homematch.operators.matching import maybe_broadcast
 from homematch.session import shared_root
 
@@ -29,7 +29,7 @@ _OFFSET_ROW_BYTES = 40
 
 def tie_key(seed: int) -> Column:
     """Seeded pseudo-random number per (request, listing), for breaking ties."""
-    return seeded_hash(seed, F.col("request_id"), F.col("id"))
+    return seeded_scramble(seed, F.col("request_id"), F.col("id"))
 
 
 def rank_within(df: DataFrame, group: str, order: list[str], out: str,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from homematch.operators import matching, ranking, results, scoring
 from homematch.operators.requests import prepare_requests
 from homematch.schemas import FEATURES
+from homematch.session import shared_root
 
 DEFAULT_K = 10
 DEFAULT_SEED = 42
@@ -42,16 +43,13 @@ class SearchRun:
     def requests(self) -> DataFrame:
         """Prepared requests, one row per request_id, with validation error.
 
-        Every later stage reads them, so they are parsed once and kept
-        (memory, spilling to disk); lost blocks are recomputed from the scan.
+        Every later stage reads them, so they are parsed once and written to
+        the shared checkpoint folder: later plans start from those files
+        instead of repeating the JSON parse, and a lost executor costs a
+        re-read rather than a re-parse.
         """
-        return prepare_requests(self.raw_requests).persist()
-
-    def release(self) -> None:
-        """Drop the kept request and candidate rows once results are written."""
-        for kept in ("requests",):
-            if kept in self.__dict__:
-                self.__dict__[kept].unpersist()
+        shared_root(self.raw_requests.sparkSession)
+        return prepare_requests(self.raw_requests).checkpoint(eager=True)
 
     @cached_property
     def searchable(self) -> DataFrame:

@@ -186,8 +186,10 @@ def _distance(prefix_candidate: str = "c.", prefix_request: str = "s.") -> str:
 
 
 def _tie(request_expr: str, id_expr: str) -> str:
-    return (f"('0x' || substr(md5('{SEED}:' || CAST({request_expr} AS VARCHAR) || ':' "
-            f"|| CAST({id_expr} AS VARCHAR)), 1, 15))::BIGINT")
+    p = 2147483647
+    h = (f"((({request_expr}) % {p}) * 1103515245 + (({id_expr}) % {p}) * 1664525 "
+         f"+ {SEED % p}) % {p}")
+    return f"(({h}) * ({h}) + 12345) % {p}"
 
 
 _SCORED_CTE = _DRAWS_CTE + f""",

@@ -28,7 +28,6 @@ def answer_search_requests(spark: SparkSession, tables_dir: str, output_dir: str
     run = SearchRun(raw, read_table(spark, tables_dir, "listings"), k=k, seed=seed)
     if run.requests.limit(1).count() > 0:
         search_log.write_run(search_log.answer_rows(run), root, f"batch-{uuid.uuid4().hex[:12]}")
-    run.release()
     return search_log.read_answers(spark, root).select(*search_log.ANSWER_COLUMNS)
 
 
@@ -56,7 +55,6 @@ def start_search_stream(spark: SparkSession, tables_dir: str, root: str,
             run = SearchRun(batch, listings, k=k, seed=seed)
             if run.requests.limit(1).count() > 0:
                 search_log.write_run(search_log.answer_rows(run), root, f"{batch_id:012d}")
-            run.release()
         finally:
             batch.unpersist()
 
