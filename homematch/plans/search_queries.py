@@ -195,3 +195,23 @@ def nc_single_family_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     listings = read_table(spark, tables_dir, "listings")
     run = SearchRun(single_request(spark, NC_SINGLE_FAMILY_REQUEST), listings)
     return run.recommendations.select("rank", "id", "distance", *LISTING_PAYLOAD)
+
+
+def search_demand_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where searches find nothing: per normalised location of the searchable requests.
+
+    One row per (state, city, zip) as normalised for matching, over the
+    requests that pass validation: how many there are, how many found no
+    homes, and that share.  A location with many requests and a high share
+    is one where listings are missing.
+    """
+    run = search_run(spark, tables_dir)
+    searchable = run.searchable.select("request_id", "n_state", "n_city", "n_zip").join(
+        run.final_errors, "request_id")
+    grouped = searchable.groupBy(
+        F.col("n_state").alias("state"), F.col("n_city").alias("city"),
+        F.col("n_zip").alias("zip")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("error") == F.lit(req_ops.NO_HOMES)).alias("no_homes"))
+    return grouped.select("state", "city", "zip", "requests", "no_homes",
+                          (F.col("no_homes") / F.col("requests")).alias("no_homes_share"))

@@ -392,3 +392,15 @@ SELECT CAST(rank AS INTEGER) AS rank, id, distance, time_stamp, url, price, bedr
   days_on_market, price_per_sqft
 FROM ranked WHERE rank < {K}
 """
+
+DEMAND_BY_LOCATION_SQL = f"""
+WITH {_CANDIDATES_CTE}
+SELECT n_state AS state, n_city AS city, n_zip AS zip, count(*) AS requests,
+  count(*) FILTER (WHERE final_error = 'No homes found. Please adjust your search parameters.')
+    AS no_homes,
+  count(*) FILTER (WHERE final_error = 'No homes found. Please adjust your search parameters.')
+    / count(*) AS no_homes_share
+FROM errors
+WHERE error IS NULL
+GROUP BY n_state, n_city, n_zip
+"""
