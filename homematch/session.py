@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -18,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let Spark remove checkpoint files once nothing references them, so a
+    # long-running stream does not accumulate one per micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -82,12 +84,3 @@ def broadcast_limit_bytes(spark: SparkSession) -> int:
         if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
             return int(raw[: -len(suffix)]) * units[suffix]
     return int(raw)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

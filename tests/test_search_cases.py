@@ -169,3 +169,13 @@ def test_results_pass_filters_and_distance_never_falls(spark, medium_tables):
     wrong = counts.join(bounds, "request_id").where(
         (F.col("c") != F.least(F.col("n"), F.lit(10))) | (F.col("m") != F.col("c") - 1))
     assert wrong.count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_tables):
+    from homematch.sources import read_table
+    raw = read_table(spark, small_tables, "search_requests")
+    listings = read_table(spark, small_tables, "listings")
+    cols = ["request_id", "rank", "id", "distance"]
+    a = SearchRun(raw, listings).recommendations.select(*cols).collect()
+    b = SearchRun(raw.repartition(5), listings.repartition(3)).recommendations.select(*cols).collect()
+    assert sorted(a) == sorted(b) and len(a) > 0
