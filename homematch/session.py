@@ -17,9 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Let Spark remove checkpoint files once nothing references them, so a
-    # long-running stream does not accumulate one per micro-batch.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -11,8 +11,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from homematch.session import build_session  # noqa: E402
-
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -38,6 +36,8 @@ def medium_tables(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from homematch.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="homematch-tests-")
     session = build_session("local[4]", app_name="homematch-tests", shuffle_partitions=4,
                             extra_conf={"spark.checkpoint.dir": scratch})
