@@ -74,6 +74,15 @@ class SearchRun:
     def bounds(self) -> DataFrame:
         return scoring.feature_bounds(self.candidates)
 
+    @cached_property
+    def small_bounds(self) -> DataFrame:
+        """``bounds`` hinted for broadcast when the request count allows it."""
+        return matching.maybe_broadcast(self.bounds, self.searchable_rows, SCORING_ROW_BYTES)
+
+    @cached_property
+    def frequencies(self) -> DataFrame:
+        return scoring.value_frequencies(self.candidates, self.small_bounds)
+
     @cached_property
     def ranges(self) -> DataFrame:
         return scoring.with_ranges(self.bounds)
@@ -85,8 +94,7 @@ class SearchRun:
     @cached_property
     def errors(self) -> DataFrame:
         """Prepared requests with their final ``error`` and candidate count ``n``."""
-        bounds = matching.maybe_broadcast(self.bounds, self.searchable_rows, SCORING_ROW_BYTES)
-        return scoring.request_errors(self.requests, bounds)
+        return scoring.request_errors(self.requests, self.small_bounds)
 
     # -- lucky mode ------------------------------------------------------------
     @cached_property
@@ -109,7 +117,7 @@ class SearchRun:
             self.searchable_rows, 24)
         flagged = pairs.join(flags, "request_id")
         counts = scoring.value_counts(flagged, {f: F.col(f"need_{f}") for f in FEATURES})
-        return scoring.draw_values(counts, self.seed)
+        return scoring.draw_values(counts, self.small_bounds, self.seed)
 
     # -- scoring -----------------------------------------------------------------
     @cached_property

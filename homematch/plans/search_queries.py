@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homematch.operators import filters, ranking, requests as req_ops, scoring
+from homematch.operators import filters, ranking, requests as req_ops
 from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SearchRun
 from homematch.schemas import FEATURES, LISTING_COLUMNS, LISTING_PAYLOAD
 from homematch.sources import read_table
@@ -107,7 +107,7 @@ def feature_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request, feature and value: how many candidates hold it, and the share."""
-    return scoring.value_frequencies(search_run(spark, tables_dir).candidates)
+    return search_run(spark, tables_dir).frequencies
 
 
 def impute_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
