@@ -12,7 +12,9 @@ single keyed aggregation in update mode:
 No watermark is set, so late events take their place in order.  Each
 micro-batch publishes the aggregate rows it changed and the accounts those
 changes touch; the snapshot is the static starting users table folded with
-the latest aggregate row per key.
+the latest aggregate row per key.  Every ``COMPACT_EVERY`` batches that latest
+state is written whole, so a fold reads one compacted copy and the batches
+after it rather than the stream's whole history.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ from homematch.streaming.runs import latest_per_key, read_batches, write_batch
 _STATE_SCHEMA = ("key_kind string, key string, first_registration struct<ts: timestamp, "
                  "event_id: bigint, user_id: bigint>, logins bigint, latest_email string, "
                  "clap_sum bigint, first_clap bigint, clap_posts bigint")
+_KEYS = ["key_kind", "key"]
+
+# Every this many micro-batches the latest state per key is written out whole,
+# so folding the state reads one compacted copy plus at most this many batches.
+COMPACT_EVERY = 16
 
 
 def typed_events(account_events: DataFrame, clap_events: DataFrame) -> DataFrame:
@@ -96,23 +103,52 @@ def snapshot_from_state(users: DataFrame, state: DataFrame) -> DataFrame:
                                        F.col("clap_posts")).cast("bigint").alias("claps"))
 
 
-def _affected_users(changed: DataFrame, history: DataFrame) -> DataFrame:
+def state_as_of(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """The latest aggregate row per key after ``batch_id`` (all batches when None)."""
+    history = read_batches(spark, f"{root}/state", _STATE_SCHEMA)
+    if batch_id is not None:
+        history = history.where(F.col("batch") <= F.lit(batch_id))
+    compacted = read_batches(spark, f"{root}/compacted", _STATE_SCHEMA)
+    if batch_id is not None:
+        compacted = compacted.where(F.col("batch") <= F.lit(batch_id))
+    last = compacted.agg(F.max("batch")).first()[0]
+    if last is not None:
+        base = compacted.where(F.col("batch") == F.lit(last))
+        history = base.unionByName(history.where(F.col("batch") > F.lit(last)))
+    return latest_per_key(history, _KEYS)
+
+
+def _affected_users(changed: DataFrame, previous: DataFrame) -> DataFrame:
     """User ids whose snapshot row a batch's changed aggregates can alter.
 
-    A changed user key touches that user; a changed registration name
-    touches every account that has ever won that name.
+    A changed user key touches that user.  A changed registration name
+    touches its new winner and the winner it had before this batch (taken
+    from ``previous``, the state as of the batch before), who may have lost
+    the name to a late, earlier registration.
     """
     users = changed.where(F.col("key_kind") == F.lit("user")).select(
         F.col("key").cast("bigint").alias("user_id"))
-    names = changed.where(F.col("key_kind") == F.lit("email")).select("key")
-    winners = (history.where(F.col("key_kind") == F.lit("email")).join(names, "key", "left_semi")
-               .select(F.col("first_registration.user_id").alias("user_id")))
+    names = changed.where(F.col("key_kind") == F.lit("email"))
+    before = previous.where(F.col("key_kind") == F.lit("email")).join(
+        names.select("key"), "key", "left_semi")
+    winners = names.unionByName(before, allowMissingColumns=True).select(
+        F.col("first_registration.user_id").alias("user_id"))
     return users.unionByName(winners).distinct()
 
 
+def changed_accounts(users: DataFrame, state: DataFrame, touched: DataFrame) -> DataFrame:
+    """Snapshot rows of the touched users, and a ``removed`` row for any that lost its account."""
+    current = snapshot_from_state(users, state).join(touched, "user_id", "left_semi")
+    gone = touched.join(current.select("user_id"), "user_id", "left_anti")
+    return current.select("*", F.lit(False).alias("removed")).unionByName(
+        gone.select("user_id", F.lit(None).cast("string").alias("email"),
+                    F.lit(None).cast("bigint").alias("login_count"),
+                    F.lit(None).cast("bigint").alias("claps"), F.lit(True).alias("removed")))
+
+
 def start_account_stream(spark: SparkSession, tables_dir: str, root: str,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
+                         available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the account stream; publishes under ``<root>/state`` and ``<root>/accounts``."""
     users = read_table(spark, tables_dir, "users")
     events = typed_events(
@@ -123,13 +159,13 @@ def start_account_stream(spark: SparkSession, tables_dir: str, root: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            previous = state_as_of(spark, root, batch_id - 1)
             write_batch(batch, f"{root}/state", batch_id)
-            history = read_batches(spark, f"{root}/state", _STATE_SCHEMA)
-            state = latest_per_key(history.where(F.col("batch") <= F.lit(batch_id)),
-                                   ["key_kind", "key"])
-            touched = _affected_users(batch, history)
-            changed = snapshot_from_state(users, state).join(touched, "user_id", "left_semi")
-            write_batch(changed, f"{root}/accounts", batch_id)
+            state = state_as_of(spark, root, batch_id)
+            touched = _affected_users(batch, previous)
+            write_batch(changed_accounts(users, state, touched), f"{root}/accounts", batch_id)
+            if (batch_id + 1) % compact_every == 0:
+                write_batch(state, f"{root}/compacted", batch_id)
         finally:
             batch.unpersist()
 
@@ -142,14 +178,14 @@ def start_account_stream(spark: SparkSession, tables_dir: str, root: str,
 
 def current_snapshot(spark: SparkSession, users: DataFrame, root: str) -> DataFrame:
     """The users snapshot from the aggregates published so far."""
-    state = latest_per_key(read_batches(spark, f"{root}/state", _STATE_SCHEMA),
-                           ["key_kind", "key"])
-    return snapshot_from_state(users, state)
+    return snapshot_from_state(users, state_as_of(spark, root))
 
 
 def stream_account_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the account stream over what has arrived and return the snapshot."""
     root = output_dir or new_work_dir(spark, "account-stream")
-    start_account_stream(spark, tables_dir, root, max_files_per_trigger).awaitTermination()
+    start_account_stream(spark, tables_dir, root, max_files_per_trigger,
+                         compact_every=compact_every).awaitTermination()
     return current_snapshot(spark, read_table(spark, tables_dir, "users"), root)

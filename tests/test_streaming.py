@@ -89,16 +89,29 @@ def test_clap_streams_restart_equal_batch(spark, small_tables, scratch_dir):
 
 def test_account_stream_restart_equals_refresh(spark, small_tables, scratch_dir):
     tables = os.path.join(scratch_dir, "tables")
-    pieces = _chunked_tables(small_tables, tables, ["account_events", "clap_events"], 3)
+    pieces = _chunked_tables(small_tables, tables, ["account_events", "clap_events"], 5)
     root = os.path.join(scratch_dir, "accounts")
     for name in ("account_events", "clap_events"):
         _land(tables, name, pieces[name][0], 0)
-    account_stream.stream_account_events(spark, tables, root, max_files_per_trigger=1)
-    for i in (1, 2):
+    account_stream.stream_account_events(spark, tables, root, max_files_per_trigger=1,
+                                         compact_every=2)
+    for i in range(1, 5):
         for name in ("account_events", "clap_events"):
             _land(tables, name, pieces[name][i], i)
-    snapshot = account_stream.stream_account_events(spark, tables, root, max_files_per_trigger=1)
+    snapshot = account_stream.stream_account_events(spark, tables, root, max_files_per_trigger=1,
+                                                    compact_every=2)
     refreshed = account_queries.refresh_users(spark, tables, os.path.join(scratch_dir, "snap"))
     _same(snapshot, refreshed, ["user_id", "email", "login_count", "claps"])
+    assert spark.read.parquet(os.path.join(root, "compacted")).count() > 0
+
+    # Replaying the published changes, last batch wins, gives the same snapshot.
     published = spark.read.parquet(os.path.join(root, "accounts"))
-    assert published.count() > 0
+    from homematch.streaming.runs import latest_per_key
+    from pyspark.sql import functions as F
+    replayed = latest_per_key(published, ["user_id"]).where(~F.col("removed"))
+    users = spark.read.parquet(os.path.join(tables, "users.parquet"))
+    untouched = users.join(replayed.select("user_id"), "user_id", "left_anti")
+    rebuilt = untouched.unionByName(replayed.drop("removed"))
+    # Users no event touched keep their stored row; the rest come from the changes.
+    _same(rebuilt.join(refreshed.select("user_id"), "user_id", "left_semi"), refreshed,
+          ["user_id", "email", "login_count", "claps"])
