@@ -61,3 +61,20 @@ def test_full_rank_of_a_hot_group_matches_brute_force(spark):
     pdf["rank"] = pdf.groupby("request_id").cumcount()
     want = sorted(zip(pdf["request_id"], pdf["rank"], pdf["id"]))
     assert got == want
+
+
+def test_scan_listings_binds_physical_names(spark, small_tables, scratch_dir):
+    from homematch import schemas
+    from homematch.sources import scan_listings
+    listings = read_table(spark, small_tables, "listings")
+    physical = [f"col {i}" for i in range(len(schemas.LISTING_COLUMNS))]
+    renamed = listings.toDF(*physical)
+    path = os.path.join(scratch_dir, "export")
+    renamed.write.parquet(path)
+    bound = scan_listings(spark, path, physical)
+    assert bound.schema == listings.schema
+    from compare import rows_of
+    cols = listings.columns
+    assert rows_of(bound.toPandas(), cols) == rows_of(listings.toPandas(), cols)
+    with pytest.raises(SchemaMismatch):
+        scan_listings(spark, path, physical[:-1])
