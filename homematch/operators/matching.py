@@ -19,9 +19,11 @@ from homematch.schemas import FEATURES
 from homematch.session import broadcast_limit_bytes
 from homematch.sources.tables import spread_small_scan
 
-# Bytes per request row in the broadcast side of the candidate join: the
-# id, type label, key, four bounds and three location parts.
-REQUEST_ROW_BYTES = 160
+# Fixed bytes per request row in the broadcast side of the candidate join
+# (id, four bounds, row overhead); its text columns are measured, not assumed.
+REQUEST_ROW_BYTES = 96
+
+REQUEST_TEXT_COLUMNS = ["type_label", "key_kind", "key_value", "n_state", "n_city", "n_zip"]
 
 REQUEST_MATCH_COLUMNS = [
     "request_id", "type_label", "key_kind", "key_value",
@@ -59,36 +61,47 @@ def listing_keys(listings: DataFrame) -> DataFrame:
         F.col("key_value").isNotNull())
 
 
-def fits_broadcast(spark, rows: int, row_bytes: int) -> bool:
-    """Whether ``rows`` rows of ``row_bytes`` fit the session's broadcast limit."""
+def fits_broadcast(spark, rows: int, row_bytes: int, extra_bytes: int = 0) -> bool:
+    """Whether ``rows`` rows of ``row_bytes`` plus ``extra_bytes`` fit the broadcast limit."""
     limit = broadcast_limit_bytes(spark)
-    return limit >= 0 and rows * row_bytes <= limit
+    return limit >= 0 and rows * row_bytes + extra_bytes <= limit
 
 
-def maybe_broadcast(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
-    """Hint a broadcast only when the counted size fits the session's limit.
+def maybe_broadcast(df: DataFrame, rows: int, row_bytes: int, extra_bytes: int = 0) -> DataFrame:
+    """Hint a broadcast only when the measured size fits the session's limit.
 
+    ``rows`` is counted, ``row_bytes`` bounds the fixed-width part of a row
+    and ``extra_bytes`` is the measured size of its variable-width text.
     Beyond the limit the join is left to the planner: a shuffled sort-merge
     join, whose skewed partitions adaptive execution splits.
     """
-    if fits_broadcast(df.sparkSession, rows, row_bytes):
+    if fits_broadcast(df.sparkSession, rows, row_bytes, extra_bytes):
         return F.broadcast(df)
     return df
 
 
+def request_side_size(searchable: DataFrame) -> tuple[int, int]:
+    """(rows, text bytes) of the request side of the candidate join, in one job."""
+    text = F.lit(0)
+    for c in REQUEST_TEXT_COLUMNS:
+        text = text + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
+    row = searchable.agg(F.count(F.lit(1)).alias("rows"),
+                         F.coalesce(F.sum(text), F.lit(0)).alias("text")).first()
+    return int(row["rows"]), int(row["text"])
+
+
 def match_candidates(searchable: DataFrame, listings: DataFrame,
-                     searchable_rows: int | None = None,
+                     size: tuple[int, int] | None = None,
                      keep_features: bool = True) -> DataFrame:
     """(request_id, id[, features]) for every listing passing a request's filters.
 
     ``searchable`` holds prepared requests with a null validation error.
-    ``searchable_rows``, when known, decides whether the request side is
-    broadcast; it is counted here otherwise.
+    ``size`` (rows, text bytes) of the request side, when known, decides
+    whether it is broadcast; it is measured here otherwise.
     """
-    if searchable_rows is None:
-        searchable_rows = searchable.count()
-    req = maybe_broadcast(searchable.select(*REQUEST_MATCH_COLUMNS), searchable_rows,
-                          REQUEST_ROW_BYTES)
+    rows, text_bytes = size if size is not None else request_side_size(searchable)
+    req = maybe_broadcast(searchable.select(*REQUEST_MATCH_COLUMNS), rows,
+                          REQUEST_ROW_BYTES, text_bytes)
     narrow = searchable_listings(listings).select(
         "id", "property_type", "price", "year_built", "state", "city", "zip", *FEATURES)
     keys = listing_keys(spread_small_scan(narrow))

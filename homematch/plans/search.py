@@ -2,9 +2,10 @@
 
 ``SearchRun`` builds the stages as lazy DataFrames, each once, so a caller
 asks only for what it needs (the candidates, the bounds, the responses...)
-and Catalyst plans the whole chain.  The only eager step is counting the
-searchable requests, which decides whether the request side of the joins is
-small enough to broadcast.
+and Catalyst plans the whole chain.  Two steps are eager: the prepared
+requests are checkpointed once, and the searchable requests are measured
+(rows and text bytes), which decides whether the request-sized sides of the
+joins are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -55,9 +56,14 @@ class SearchRun:
     def searchable(self) -> DataFrame:
         return self.requests.where(F.col("error").isNull())
 
+    @cached_property
+    def searchable_size(self) -> tuple[int, int]:
+        """(rows, text bytes) of the searchable requests, measured in one job."""
+        return matching.request_side_size(self.searchable)
+
     @cached_property
     def searchable_rows(self) -> int:
-        return self.searchable.count()
+        return self.searchable_size[0]
 
     # -- candidates and their statistics -------------------------------------
     @cached_property
@@ -68,7 +74,7 @@ class SearchRun:
         scan instead of keeping the pairs: the probe is cheaper than writing
         and reading back the largest intermediate of the search.
         """
-        return matching.match_candidates(self.searchable, self.listings, self.searchable_rows)
+        return matching.match_candidates(self.searchable, self.listings, self.searchable_size)
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -111,7 +117,7 @@ class SearchRun:
         lucky = self.lucky.select(
             *matching.REQUEST_MATCH_COLUMNS,
             *[scoring.needs_draw(f).alias(f"need_{f}") for f in FEATURES])
-        pairs = matching.match_candidates(lucky, self.listings, self.searchable_rows)
+        pairs = matching.match_candidates(lucky, self.listings, self.searchable_size)
         flags = matching.maybe_broadcast(
             lucky.select("request_id", *[f"need_{f}" for f in FEATURES]),
             self.searchable_rows, 24)
