@@ -18,19 +18,31 @@ from homematch.session import new_work_dir
 from homematch.sources import read_table, read_table_stream
 from homematch.streaming.runs import latest_per_key, read_batches, write_batch
 
-_USER_AGG_SCHEMA = "user_id bigint, clap_sum bigint, first_clap bigint, clap_posts bigint"
+_USER_AGG_SCHEMA = ("user_id bigint, clap_sum bigint, first_clap bigint, clap_posts bigint, "
+                    "claps bigint")
 _TOTAL_SCHEMA = "total_claps bigint"
 
 
 def start_user_claps_stream(spark: SparkSession, tables_dir: str, root: str,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True):
-    """Start the per-user clap aggregation; publishes under ``<root>/counters``."""
+    """Start the per-user clap aggregation; publishes under ``<root>/counters``.
+
+    Each micro-batch writes, for every user whose posts changed, the
+    aggregates and the resulting counter (null for ids not in users).
+    """
+    users = read_table(spark, tables_dir, "users").select(
+        "user_id", F.col("claps").alias("stored_claps"))
     stream = read_table_stream(spark, tables_dir, "clap_events", max_files_per_trigger)
     aggregates = engagement.clap_aggregates(engagement.parse_claps(stream))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/counters", batch_id)
+        known = batch.join(users, "user_id", "left").select(
+            "user_id", "clap_sum", "first_clap", "clap_posts",
+            engagement.counter_after_claps(F.col("stored_claps"), F.col("clap_sum"),
+                                           F.col("first_clap"), F.col("clap_posts"))
+            .cast("bigint").alias("claps"))
+        write_batch(known, f"{root}/counters", batch_id)
 
     writer = (aggregates.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", f"{root}/_checkpoint_counters"))
@@ -42,7 +54,7 @@ def start_user_claps_stream(spark: SparkSession, tables_dir: str, root: str,
 def current_user_claps(spark: SparkSession, users: DataFrame, root: str) -> DataFrame:
     """(user_id, claps) for every users row, from the counters published so far."""
     published = latest_per_key(read_batches(spark, f"{root}/counters", _USER_AGG_SCHEMA),
-                               ["user_id"])
+                               ["user_id"]).drop("claps")
     return engagement.apply_claps(users.select("user_id", "claps"), published)
 
 

@@ -83,9 +83,18 @@ def test_clap_streams_restart_equal_batch(spark, small_tables, scratch_dir):
         _land(tables, "clap_events", pieces["clap_events"][i], i)
     users = clap_stream.stream_user_claps(spark, tables, counters, max_files_per_trigger=1)
     summed = clap_stream.stream_total_claps(spark, tables, total, max_files_per_trigger=1)
-    _same(users, account_queries.user_claps(spark, tables), ["user_id", "claps"])
+    expected = account_queries.user_claps(spark, tables)
+    _same(users, expected, ["user_id", "claps"])
     _same(summed, account_queries.total_claps(spark, tables), ["total_claps"])
 
+    # The last published counter of every known user is its final counter.
+    from homematch.streaming.runs import latest_per_key
+    published = latest_per_key(spark.read.parquet(os.path.join(counters, "counters")),
+                               ["user_id"]).select("user_id", "claps")
+    _same(published.join(expected.select("user_id"), "user_id", "left_semi"),
+          expected.join(published.select("user_id"), "user_id", "left_semi"),
+          ["user_id", "claps"])
+
 
 def test_account_stream_restart_equals_refresh(spark, small_tables, scratch_dir):
     tables = os.path.join(scratch_dir, "tables")
