@@ -22,12 +22,12 @@ def parse_claps(raw: DataFrame, json_col: str = "body") -> DataFrame:
     clap is the Python truthiness of that value as 0 or 1, and null when the
     post is invalid.
     """
-    parsed = raw.select("event_id", "ts", "user_id", J.parse(F.col(json_col)).alias("_v"))
-    value = J.field(F.col("_v"), "$.claps")
-    valid = J.is_object(F.col("_v")) & value.isNotNull()
-    out = parsed.select(
-        "event_id", "ts", "user_id", valid.alias("valid"),
-        F.when(valid, J.truthy(value)).cast("int").alias("clap"))
+    parsed = raw.selectExpr("event_id", "ts", "user_id", f"{J.parse(J.quoted(json_col))} AS _v")
+    value = J.field("_v", "$.claps")
+    out = parsed.selectExpr(
+        "event_id", "ts", "user_id", f"{J.is_object('_v')} AND {value} IS NOT NULL AS valid",
+        f"CAST({J.truthy(value)} AS INT) AS _truth").selectExpr(
+        "event_id", "ts", "user_id", "valid", "CASE WHEN valid THEN _truth END AS clap")
     return out.dropDuplicates(["event_id"])
 
 

@@ -52,18 +52,14 @@ def parse_requests(raw: DataFrame, json_col: str = "body") -> DataFrame:
     keys are ignored.  Anything else (a missing key, ``"2"`` for a number,
     truncated text, a non-object) gives ``well_formed = false`` and nulls.
     """
-    parsed = spread_small_scan(raw).select(
-        "request_id", "user_id", "ts", J.parse(F.col(json_col)).alias("_v"))
-    v = F.col("_v")
-    checks = [J.present_and_typed(J.field(v, path), test) for _, path, test, _ in REQUEST_FIELDS]
-    well_formed = J.is_object(v)
-    for check in checks:
-        well_formed = well_formed & check
-    typed = parsed.select(
-        "request_id", "user_id", "ts", "_v", well_formed.alias("well_formed"))
-    out = typed.select(
+    parsed = spread_small_scan(raw).selectExpr(
+        "request_id", "user_id", "ts", f"{J.parse(J.quoted(json_col))} AS _v")
+    checks = [J.present_and_typed(J.field("_v", path), test) for _, path, test, _ in REQUEST_FIELDS]
+    well_formed = " AND ".join([J.is_object("_v")] + checks)
+    typed = parsed.selectExpr("request_id", "user_id", "ts", "_v", f"{well_formed} AS well_formed")
+    out = typed.selectExpr(
         "request_id", "user_id", "ts", "well_formed",
-        *[F.when(F.col("well_formed"), F.try_variant_get(v, path, dtype)).alias(name)
+        *[f"CASE WHEN well_formed THEN try_variant_get(_v, '{path}', '{dtype}') END AS {name}"
           for name, path, _, dtype in REQUEST_FIELDS])
     # Redeliveries are identical rows, so any one of them stands for the id.
     return out.dropDuplicates(["request_id"])

@@ -45,13 +45,15 @@ def typed_events(account_events: DataFrame, clap_events: DataFrame) -> DataFrame
         F.lit("account").alias("source"), "event_id", "ts", "user_id", "kind", "email",
         "succeeded", F.lit(None).cast("int").alias("clap"), F.lit(None).cast("boolean")
         .alias("clap_valid"))
-    v = J.parse(F.col("body"))
-    value = J.field(v, "$.claps")
-    valid = J.is_object(v) & value.isNotNull()
-    claps = clap_events.select(
-        F.lit("clap").alias("source"), "event_id", "ts", "user_id", F.lit("clap").alias("kind"),
-        F.lit(None).cast("string").alias("email"), F.lit(None).cast("boolean").alias("succeeded"),
-        F.when(valid, J.truthy(value)).cast("int").alias("clap"), valid.alias("clap_valid"))
+    value = J.field("_v", "$.claps")
+    claps = clap_events.selectExpr(
+        "event_id", "ts", "user_id", f"{J.parse('body')} AS _v").selectExpr(
+        "'clap' AS source", "event_id", "ts", "user_id", "'clap' AS kind",
+        "CAST(NULL AS STRING) AS email", "CAST(NULL AS BOOLEAN) AS succeeded",
+        f"CAST({J.truthy(value)} AS INT) AS _truth",
+        f"{J.is_object('_v')} AND {value} IS NOT NULL AS clap_valid").selectExpr(
+        "source", "event_id", "ts", "user_id", "kind", "email", "succeeded",
+        "CASE WHEN clap_valid THEN _truth END AS clap", "clap_valid")
     return accounts.unionByName(claps)
 
 
