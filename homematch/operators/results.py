@@ -109,12 +109,3 @@ def log_search_results(top: DataFrame) -> DataFrame:
     """Rows for the search_results log: (s_id, h_id, rank) with real listing ids."""
     return top.select(F.col("request_id").alias("s_id"), F.col("id").alias("h_id"),
                       F.col("rank").cast("int").alias("rank"))
-
-
-def answers(errors: DataFrame, top: DataFrame, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
-    """(request_id, error, n_results, model) per request."""
-    counts = top.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("n_results"))
-    return (errors.join(counts, "request_id", "left")
-            .select("request_id", "error",
-                    F.coalesce(F.col("n_results"), F.lit(0)).alias("n_results"),
-                    F.lit(model_tag).alias("model")))

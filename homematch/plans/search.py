@@ -194,10 +194,6 @@ class SearchRun:
     def responses(self) -> DataFrame:
         return results.search_responses(self.final_errors, self.masked_results, self.model_tag)
 
-    @cached_property
-    def answers(self) -> DataFrame:
-        return results.answers(self.final_errors, self.top, self.model_tag)
-
     @cached_property
     def searches_log(self) -> DataFrame:
         return results.log_searches(self.ok_requests)
