@@ -39,8 +39,8 @@ def fold_users(users: DataFrame, account_events: DataFrame, clap_events: DataFra
 def write_snapshot(snapshot: DataFrame, output_path: str) -> None:
     """Write a snapshot as a new table version at ``output_path``.
 
-    The previous snapshot is a different path and is never touched; the
-    same inputs always produce the same rows, so rewriting a version is
-    harmless.
+    The path must not exist yet: earlier versions are never touched or
+    replaced.  The same inputs always produce the same rows, so a rerun into
+    a new version path writes the same snapshot.
     """
-    snapshot.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(output_path)
+    snapshot.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(output_path)

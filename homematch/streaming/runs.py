@@ -1,27 +1,45 @@
-"""Per-micro-batch output folders and reading back the latest row per key."""
+"""Per-micro-batch output folders and reading back the latest row per key.
+
+Every write goes to a folder that did not exist before:
+``<table_root>/batch=<id>/attempt=a<random>``.  Nothing is overwritten or
+deleted.  A retried micro-batch has the same id and the same rows, so the
+readers keep one attempt per batch (the first, by name); an attempt that
+died before its job committed holds only Spark's ``_temporary`` files,
+which readers never see.
+"""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 
-def write_batch(rows: DataFrame, table_root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as ``<table_root>/batch=<id>``.
+def attempt_path(table_root: str, part: str, value: str) -> str:
+    """A fresh folder ``<table_root>/<part>=<value>/attempt=a<random>``."""
+    return f"{table_root.rstrip('/')}/{part}={value}/attempt=a{uuid.uuid4().hex}"
 
-    A retried batch has the same id and rewrites the same folder, so the
-    sink is idempotent.
-    """
-    rows.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/batch={batch_id:012d}")
+
+def one_attempt(rows: DataFrame, part: str) -> DataFrame:
+    """Rows of one attempt per ``part`` value (the first by name), without the column."""
+    chosen = rows.groupBy(part).agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), [part, "attempt"], "left_semi").drop("attempt")
+
+
+def write_batch(rows: DataFrame, table_root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into a new attempt folder of its batch."""
+    rows.write.mode("errorifexists").parquet(attempt_path(table_root, "batch", f"{batch_id:012d}"))
 
 
 def read_batches(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    """All batches written so far, with their ``batch`` number; empty if none."""
+    """All batches written so far, one attempt each, with their ``batch`` number."""
     try:
-        return spark.read.parquet(table_root)
+        rows = spark.read.parquet(table_root)
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, batch long")
+    return one_attempt(rows, "batch")
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:

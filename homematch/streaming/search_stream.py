@@ -42,8 +42,9 @@ def start_search_stream(spark: SparkSession, tables_dir: str, root: str,
     deduplication on request_id, whose state lives in the checkpoint, so a
     request is answered once across micro-batches and restarts.  No
     watermark is set: late rows are answered like any other.  Each
-    micro-batch writes its answers and logs as one run folder named by its
-    batch id, so a retried batch rewrites the same folder.
+    micro-batch writes its answers and logs as one new attempt folder under
+    its batch id; readers keep one attempt per batch, so a retried batch
+    never duplicates log rows.
     """
     listings = read_table(spark, tables_dir, "listings")
     stream = read_table_stream(spark, tables_dir, "search_requests", max_files_per_trigger)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from compare import rows_of
 from homematch.plans import account_queries, search_log
 from homematch.streaming import account_stream, clap_stream, search_stream
+from homematch.streaming.runs import latest_per_key, one_attempt
 
 
 def _chunked_tables(src: str, dst: str, streamed: list[str], chunks: int) -> dict[str, list]:
@@ -88,9 +89,8 @@ def test_clap_streams_restart_equal_batch(spark, small_tables, scratch_dir):
     _same(summed, account_queries.total_claps(spark, tables), ["total_claps"])
 
     # The last published counter of every known user is its final counter.
-    from homematch.streaming.runs import latest_per_key
-    published = latest_per_key(spark.read.parquet(os.path.join(counters, "counters")),
-                               ["user_id"]).select("user_id", "claps")
+    published = latest_per_key(one_attempt(spark.read.parquet(os.path.join(counters, "counters")),
+                                           "batch"), ["user_id"]).select("user_id", "claps")
     _same(published.join(expected.select("user_id"), "user_id", "left_semi"),
           expected.join(published.select("user_id"), "user_id", "left_semi"),
           ["user_id", "claps"])
@@ -114,8 +114,7 @@ def test_account_stream_restart_equals_refresh(spark, small_tables, scratch_dir)
     assert spark.read.parquet(os.path.join(root, "compacted")).count() > 0
 
     # Replaying the published changes, last batch wins, gives the same snapshot.
-    published = spark.read.parquet(os.path.join(root, "accounts"))
-    from homematch.streaming.runs import latest_per_key
+    published = one_attempt(spark.read.parquet(os.path.join(root, "accounts")), "batch")
     from pyspark.sql import functions as F
     replayed = latest_per_key(published, ["user_id"]).where(~F.col("removed"))
     users = spark.read.parquet(os.path.join(tables, "users.parquet"))
@@ -124,3 +123,14 @@ def test_account_stream_restart_equals_refresh(spark, small_tables, scratch_dir)
     # Users no event touched keep their stored row; the rest come from the changes.
     _same(rebuilt.join(refreshed.select("user_id"), "user_id", "left_semi"), refreshed,
           ["user_id", "email", "login_count", "claps"])
+
+
+def test_retried_batch_keeps_one_attempt(spark, scratch_dir):
+    from homematch.streaming.runs import read_batches, write_batch
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "user_id bigint, claps bigint")
+    root = os.path.join(scratch_dir, "published")
+    write_batch(rows, root, 0)
+    write_batch(rows, root, 0)
+    write_batch(rows.limit(1), root, 1)
+    got = read_batches(spark, root, "user_id bigint, claps bigint")
+    assert sorted((r["batch"], r["user_id"]) for r in got.collect()) == [(0, 1), (0, 2), (1, 1)]
