@@ -16,6 +16,7 @@ read one and the same partition layout.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,10 @@ def rank_within(df: DataFrame, group: str, order: list[str], out: str,
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, F.col(group), *[F.col(c) for c in order])
+    # Range partitioning first samples its input, then reads it again; keep
+    # the input for those two passes only, so its upstream runs once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (kept.repartitionByRange(parts, F.col(group), *[F.col(c) for c in order])
               .sortWithinPartitions(group, *order))
     # Within a range partition the rows of a group are contiguous and
     # sorted, so a row's position in the partition minus the group's first
@@ -50,6 +54,7 @@ def rank_within(df: DataFrame, group: str, order: list[str], out: str,
     positioned = ranged.select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos")).checkpoint(eager=True)
+    kept.unpersist()
     spans = positioned.groupBy(group, "_part").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
