@@ -23,8 +23,12 @@ from homematch.session import shared_root
 DEFAULT_K = 10
 DEFAULT_SEED = 42
 
-# Bytes per row of the per-request scoring table (targets, weights, bounds).
+# Bytes per row of the per-request scoring table (targets, weights, bounds),
+# of the lucky-mode flags (id and three booleans) and of the pivoted draws
+# (id and three doubles): all fixed-width, so counted rows bound their size.
 SCORING_ROW_BYTES = 120
+FLAG_ROW_BYTES = 24
+DRAW_ROW_BYTES = 40
 
 
 class SearchRun:
@@ -120,7 +124,7 @@ class SearchRun:
         pairs = matching.match_candidates(lucky, self.listings, self.searchable_size)
         flags = matching.maybe_broadcast(
             lucky.select("request_id", *[f"need_{f}" for f in FEATURES]),
-            self.searchable_rows, 24)
+            self.searchable_rows, FLAG_ROW_BYTES)
         flagged = pairs.join(flags, "request_id")
         counts = scoring.value_counts(flagged, {f: F.col(f"need_{f}") for f in FEATURES})
         return scoring.draw_values(counts, self.small_bounds, self.seed)
@@ -131,7 +135,7 @@ class SearchRun:
         """Requests that return homes, with targets, weights and feature ranges."""
         ok = self.errors.where(F.col("error").isNull()).drop("n")
         drawn = matching.maybe_broadcast(scoring.pivot_draws(self.draws),
-                                         self.searchable_rows, 40)
+                                         self.searchable_rows, DRAW_ROW_BYTES)
         with_draws = ok.join(drawn, "request_id", "left")
         ranges = matching.maybe_broadcast(self.ranges, self.searchable_rows, SCORING_ROW_BYTES)
         return scoring.with_targets(with_draws).join(ranges, "request_id")
