@@ -7,6 +7,8 @@ the default k = 10 and seed = 42, shaped as a report.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,12 +177,29 @@ def log_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The literal request of the single-search entry point: single-family homes
 # in NC priced 100,000 to 400,000, built 1960 to 2015, nearest to 3 bedrooms,
 # 2 bathrooms and 1,800 sq ft.
-NC_SINGLE_FAMILY_REQUEST = (
-    '{"submission_type": 2, "property_type": 1, '
-    '"price": {"min": 100000, "max": 400000}, "year_built": {"min": 1960, "max": 2015}, '
-    '"location": {"state": "nc", "city": "", "zip": null}, '
-    '"dimensions": {"bedrooms": 3, "bathrooms": 2, "sqft": 1800}}'
-)
+NC_SINGLE_FAMILY = {
+    "submission_type": 2, "property_type": 1,
+    "price": {"min": 100000, "max": 400000}, "year_built": {"min": 1960, "max": 2015},
+    "location": {"state": "nc", "city": "", "zip": None},
+    "dimensions": {"bedrooms": 3, "bathrooms": 2, "sqft": 1800},
+}
+NC_SINGLE_FAMILY_REQUEST = json.dumps(NC_SINGLE_FAMILY)
+
+
+def prefilter_for(spark: SparkSession, listings: DataFrame, request: dict) -> DataFrame:
+    """Listings narrowed by one literal request's own filters.
+
+    With literal bounds Catalyst pushes these predicates into the scan, so
+    a single search skips the row groups it cannot match; the search's join
+    applies the same rules again, so results are unchanged.
+    """
+    price, years, loc = request["price"], request["year_built"], request["location"]
+    narrowed = filters.filter_property_type(listings, request["property_type"])
+    narrowed = filters.filter_price(narrowed, price["min"], price["max"])
+    narrowed = filters.filter_year_built(narrowed, years["min"], years["max"])
+    state, city, zip_code = filters.normalize_location_args(
+        spark, loc["state"], loc["city"], loc["zip"])
+    return filters.filter_location(narrowed, state, city, zip_code)
 
 
 def single_request(spark: SparkSession, body: str, request_id: int = 0) -> DataFrame:
@@ -192,7 +211,7 @@ def single_request(spark: SparkSession, body: str, request_id: int = 0) -> DataF
 
 def nc_single_family_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten single-family homes in NC closest to 3 bed, 2 bath, 1,800 sq ft."""
-    listings = read_table(spark, tables_dir, "listings")
+    listings = prefilter_for(spark, read_table(spark, tables_dir, "listings"), NC_SINGLE_FAMILY)
     run = SearchRun(single_request(spark, NC_SINGLE_FAMILY_REQUEST), listings)
     return run.recommendations.select("rank", "id", "distance", *LISTING_PAYLOAD)
 
