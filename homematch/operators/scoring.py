@@ -63,21 +63,23 @@ def needs_draw(feature: str) -> Column:
             & (F.col(feature).isNull() | (F.col(feature) == F.lit(0.0))))
 
 
-def draw_values(counts: DataFrame, bounds: DataFrame, seed: int) -> DataFrame:
+def draw_values(counts: DataFrame, seed: int) -> DataFrame:
     """One frequency-weighted draw per (request_id, feature) of ``counts``.
 
     The draw is the inverse CDF at ``u = h mod n``, with ``h`` a seeded hash
-    of (seed, request, feature) and ``n`` the request's candidate count from
-    ``bounds``: the smallest value whose running count exceeds ``u``.  Each
-    value is drawn with probability ``count / n`` and the result does not
-    depend on partitioning or on other requests.  The running count is a
-    window over the request's distinct values of one feature (already
-    aggregated), never over the candidates themselves.
+    of (seed, request, feature) and ``n`` the request's candidate count: the
+    smallest value whose running count exceeds ``u``.  Each value is drawn
+    with probability ``count / n`` and the result does not depend on
+    partitioning or on other requests.  Both windows run over the request's
+    distinct values of one feature (already aggregated), never over the
+    candidates themselves, and share one shuffle.
     """
-    running = (Window.partitionBy("request_id", "feature").orderBy("value")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.join(bounds.select("request_id", F.col("n").alias("_n")), "request_id").select(
-        "*", F.sum("count").over(running).alias("_cum"))
+    group = Window.partitionBy("request_id", "feature")
+    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        "*",
+        F.sum("count").over(running).alias("_cum"),
+        F.sum("count").over(group).alias("_n"))
     u = F.pmod(seeded_u32(seed, F.col("request_id"), F.col("feature")), F.col("_n"))
     return (ranked.where((F.col("_cum") - F.col("count") <= u) & (u < F.col("_cum")))
             .select("request_id", "feature", "value"))
