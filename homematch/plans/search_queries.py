@@ -224,7 +224,11 @@ def search_demand_by_location(spark: SparkSession, tables_dir: str) -> DataFrame
     homes, and that share.  A location with many requests and a high share
     is one where listings are missing.
     """
-    run = search_run(spark, tables_dir)
+    return demand_by_location(search_run(spark, tables_dir))
+
+
+def demand_by_location(run: SearchRun) -> DataFrame:
+    """The demand report of one search run, grouped by normalised location."""
     searchable = run.searchable.select("request_id", "n_state", "n_city", "n_zip").join(
         run.final_errors, "request_id")
     grouped = searchable.groupBy(

@@ -179,3 +179,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_tables):
     a = SearchRun(raw, listings).recommendations.select(*cols).collect()
     b = SearchRun(raw.repartition(5), listings.repartition(3)).recommendations.select(*cols).collect()
     assert sorted(a) == sorted(b) and len(a) > 0
+
+
+def test_demand_by_location_counts_no_homes(spark):
+    from homematch.plans.search_queries import demand_by_location
+    run = _run(spark, [
+        request_body(dims=(3, 2, 1500)),
+        request_body(price=(0, 1)),
+        request_body(location=("nc", None, "99999")),
+        request_body(ptype=7),
+    ])
+    got = {(r["state"], r["city"], r["zip"]): (r["requests"], r["no_homes"], r["no_homes_share"])
+           for r in demand_by_location(run).collect()}
+    assert got == {("NC", "Winslow-Grange", None): (2, 1, 0.5), ("NC", None, "99999"): (1, 1, 1.0)}
