@@ -78,3 +78,11 @@ def test_scan_listings_binds_physical_names(spark, small_tables, scratch_dir):
     assert rows_of(bound.toPandas(), cols) == rows_of(listings.toPandas(), cols)
     with pytest.raises(SchemaMismatch):
         scan_listings(spark, path, physical[:-1])
+
+
+def test_stream_reader_checks_existing_files(spark, scratch_dir):
+    from homematch.sources import read_table_stream
+    table = pa.table({"event_id": pa.array([1], pa.int64()), "body": pa.array(["{}"])})
+    pq.write_table(table, os.path.join(scratch_dir, "clap_events.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table_stream(spark, scratch_dir, "clap_events")
