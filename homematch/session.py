@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +73,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}homematch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application.
+
+    Jobs whose Python functions import the package call this, so that they also
+    run where it was not installed or submitted with ``--py-files``.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="homematch-package-"), "homematch.zip")
+    with zipfile.ZipFile(archive, "w") as file:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    file.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    _shipped_to.add(context.applicationId)
+
+
 def broadcast_limit_bytes(spark: SparkSession) -> int:
     """The session's broadcast size limit in bytes (``-1`` disables)."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
