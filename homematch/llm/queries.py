@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homematch.llm import byte_bpe, quality_rules, url_filter
+from homematch.llm import byte_bpe, html_extraction, language_id, quality_rules, toxicity, url_filter
 from homematch.session import ship_package
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -33,3 +33,19 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document, record the rules it fails, and apply the current policy."""
     return quality_rules.quality_verdicts(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html_extraction.page_texts(read_corpus_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with a model learned from the others' labels."""
+    return language_id.document_languages(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model learned from the labels."""
+    return toxicity.document_toxicity(read_corpus_table(spark, tables_dir, "documents"),
+                                      read_corpus_table(spark, tables_dir, "labels"))
