@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homematch.llm import byte_bpe, html_extraction, language_id, quality_rules, toxicity, url_filter
+from homematch.llm import (byte_bpe, html_extraction, language_id, near_duplicates, quality_rules, toxicity,
+                           url_filter)
 from homematch.session import ship_package
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -49,3 +50,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity with a model learned from the labels."""
     return toxicity.document_toxicity(read_corpus_table(spark, tables_dir, "documents"),
                                       read_corpus_table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near-duplicate documents and mark the one of each group that stays."""
+    return near_duplicates.near_duplicate_groups(read_corpus_table(spark, tables_dir, "documents"))
