@@ -197,3 +197,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", *same_set).join(named, same_set, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with one document left of each group of near duplicates, the one with the smallest id."""
+    removed = near_duplicate_groups(docs, text).where("NOT kept").select("doc_id").distinct().checkpoint()
+    known = F.broadcast(removed) if removed.count() <= BROADCAST_IDS else removed
+    return docs.join(known, "doc_id", "left_anti").select(*docs.columns)

@@ -6,15 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homematch.llm import (byte_bpe, html_extraction, language_id, near_duplicates, quality_rules, toxicity,
-                           url_filter)
-from homematch.session import ship_package
+from homematch.llm import (byte_bpe, decontamination, html_extraction, language_id, lm_scoring, near_duplicates,
+                           quality_rules, substring_dedup, toxicity, url_filter)
+from homematch.session import shared_root, ship_package
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ship_package(spark)
+    shared_root(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -55,3 +56,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-duplicate documents and mark the one of each group that stays."""
     return near_duplicates.near_duplicate_groups(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut the passages of every document that an earlier document already holds."""
+    return substring_dedup.repeated_passages(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the documents that hold a passage of a benchmark item."""
+    return decontamination.contaminated(read_corpus_table(spark, tables_dir, "documents"),
+                                        read_corpus_table(spark, tables_dir, "benchmark"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model learned from nine tenths of them."""
+    return lm_scoring.score_texts(read_corpus_table(spark, tables_dir, "documents"))

@@ -152,3 +152,9 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     rows = words.rows
     at = np.flatnonzero(rows[: total - size + 1] == rows[size - 1:])
     return _scramble(sums[at]), at
+
+
+def hash_ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Where each of ``parts`` equal ranges of hashes begins in the sorted ``hashes``, and their end."""
+    starts = np.array([(k << 64) // parts for k in range(parts)], np.uint64)
+    return np.append(np.searchsorted(hashes, starts), len(hashes))
