@@ -142,6 +142,6 @@ def quality_verdicts(docs: DataFrame, version: str = "v1") -> DataFrame:
 def keep_good(docs: DataFrame, version: str = "v1") -> DataFrame:
     """The documents that pass the policy, with their own columns only."""
     judged = ledger(docs.select(F.struct("*").alias("_doc"), F.col("text").alias("_text")), "_text")
-    # A filter on a column with rand() stays above the arrays; below them, it would rebuild them for every word.
-    rejected = fails_policy(version) & (F.rand(0) < 2)
+    # The row number, always true here, holds the filter above the arrays; below, it would rebuild them for each word.
+    rejected = fails_policy(version) & (F.monotonically_increasing_id() >= 0)
     return judged.withColumn("_rejected", rejected).where("NOT _rejected").select("_doc.*")
