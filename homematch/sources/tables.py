@@ -8,6 +8,8 @@ filling nulls, so a drifted upstream export is caught at the source.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,11 +40,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table and check it against its declared schema.
 
-    Only the Parquet footer is read for the check; the returned DataFrame is
-    an ordinary lazy scan, so later filters and projections still reach it.
+    The check merges the Parquet footers of all files, which executors read in
+    parallel, so a single file with an extra column or another type fails it. The
+    returned DataFrame is an ordinary lazy scan, so later filters and projections
+    still reach it.
     """
     declared = schema or schemas.TABLES[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(table_path(tables_dir, name))
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"the files of table {name!r} have different column types") from error
     check_schema(name, df.schema, declared)
     return df
 

@@ -1,11 +1,11 @@
 """Per-micro-batch output folders and reading back the latest row per key.
 
 Every write goes to a folder that did not exist before:
-``<table_root>/batch=<id>/attempt=a<random>``.  Nothing is overwritten or
-deleted.  A retried micro-batch has the same id and the same rows, so the
-readers keep one attempt per batch (the first, by name); an attempt that
-died before its job committed holds only Spark's ``_temporary`` files,
-which readers never see.
+``<table_root>/batch=<id>/attempt=a<random>``. Nothing is overwritten or deleted.
+Once a write has succeeded, its attempt is listed in the table ``<table_root>-commits``,
+and readers see only listed attempts. Files of an attempt that died on the way stay
+unseen, whichever committer moved them into place. A retried micro-batch has the same
+id and the same rows, so readers keep one listed attempt per batch.
 """
 
 from __future__ import annotations
@@ -17,29 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def attempt_path(table_root: str, part: str, value: str) -> str:
-    """A fresh folder ``<table_root>/<part>=<value>/attempt=a<random>``."""
-    return f"{table_root.rstrip('/')}/{part}={value}/attempt=a{uuid.uuid4().hex}"
+def write_attempt(rows: DataFrame, table_root: str, part: str, value: str) -> None:
+    """Write ``rows`` to a new folder ``<table_root>/<part>=<value>/attempt=a<random>``, then commit it."""
+    root, attempt = table_root.rstrip("/"), f"a{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{root}/{part}={value}/attempt={attempt}")
+    commit = rows.sparkSession.createDataFrame([(value, attempt)], "value string, attempt string")
+    commit.coalesce(1).write.mode("append").parquet(f"{root}-commits")
 
 
-def one_attempt(rows: DataFrame, part: str) -> DataFrame:
-    """Rows of one attempt per ``part`` value (the first by name), without the column."""
-    chosen = rows.groupBy(part).agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), [part, "attempt"], "left_semi").drop("attempt")
+def read_committed(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
+    """Rows of one committed attempt per batch or run, or none of ``schema`` before the first commit."""
+    try:
+        commits = spark.read.parquet(f"{table_root.rstrip('/')}-commits")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    chosen = commits.groupBy("value").agg(F.min("attempt").alias("attempt")).select("attempt")
+    return spark.read.parquet(table_root).join(chosen, "attempt", "left_semi").drop("attempt")
 
 
 def write_batch(rows: DataFrame, table_root: str, batch_id: int) -> None:
     """Write one micro-batch's rows into a new attempt folder of its batch."""
-    rows.write.mode("errorifexists").parquet(attempt_path(table_root, "batch", f"{batch_id:012d}"))
+    write_attempt(rows, table_root, "batch", f"{batch_id:012d}")
 
 
 def read_batches(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    """All batches written so far, one attempt each, with their ``batch`` number."""
-    try:
-        rows = spark.read.parquet(table_root)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch long")
-    return one_attempt(rows, "batch")
+    """All committed batches, one attempt each, with their ``batch`` number."""
+    return read_committed(spark, table_root, f"{schema}, batch long")
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from compare import rows_of
 from homematch.plans import account_queries, search_log
 from homematch.streaming import account_stream, clap_stream, search_stream
-from homematch.streaming.runs import latest_per_key, one_attempt
+from homematch.streaming.runs import latest_per_key, read_batches
 
 
 def _chunked_tables(src: str, dst: str, streamed: list[str], chunks: int) -> dict[str, list]:
@@ -89,8 +89,8 @@ def test_clap_streams_restart_equal_batch(spark, small_tables, scratch_dir):
     _same(summed, account_queries.total_claps(spark, tables), ["total_claps"])
 
     # The last published counter of every known user is its final counter.
-    published = latest_per_key(one_attempt(spark.read.parquet(os.path.join(counters, "counters")),
-                                           "batch"), ["user_id"]).select("user_id", "claps")
+    published = latest_per_key(read_batches(spark, os.path.join(counters, "counters"),
+                                            "user_id bigint, claps bigint"), ["user_id"]).select("user_id", "claps")
     _same(published.join(expected.select("user_id"), "user_id", "left_semi"),
           expected.join(published.select("user_id"), "user_id", "left_semi"),
           ["user_id", "claps"])
@@ -114,7 +114,7 @@ def test_account_stream_restart_equals_refresh(spark, small_tables, scratch_dir)
     assert spark.read.parquet(os.path.join(root, "compacted")).count() > 0
 
     # Replaying the published changes, last batch wins, gives the same snapshot.
-    published = one_attempt(spark.read.parquet(os.path.join(root, "accounts")), "batch")
+    published = read_batches(spark, os.path.join(root, "accounts"), "user_id bigint")
     from pyspark.sql import functions as F
     replayed = latest_per_key(published, ["user_id"]).where(~F.col("removed"))
     users = spark.read.parquet(os.path.join(tables, "users.parquet"))
