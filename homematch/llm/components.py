@@ -15,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpointed to the shared folder, and only a checksum reaches the driver.
     Repeated links and links of a node to itself change nothing.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("up")).distinct()
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("up")).distinct().checkpoint()
     seen = None
     while True:
-        edges = _hang_below(edges.checkpoint())
+        edges = _hang_below(edges)
         count, total = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "up").cast("decimal(38,0)"))).first()
         if (count, total) == seen:
             return edges.select("node", F.col("up").alias("component")).union(
