@@ -114,3 +114,18 @@ def all_accounts(users: DataFrame, registrations: DataFrame) -> DataFrame:
         "user_id", "email", F.lit(NEW_ACCOUNT_LOGIN_COUNT).cast("bigint").alias("login_count"),
         F.lit(None).cast("bigint").alias("claps"))
     return users.select("user_id", "email", "login_count", "claps").unionByName(new)
+
+
+def oldest_accounts(users: DataFrame, registrations: DataFrame, events: DataFrame) -> DataFrame:
+    """``all_accounts`` with one row per user_id, the oldest account's, and none without an id."""
+    stored = users.select("user_id", F.struct(
+        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("bigint").alias("event_id"),
+        "email", "login_count", "claps").alias("account"))
+    new = registrations.where(F.col("error").isNull()).join(events.select("event_id", "ts"), "event_id").select(
+        "user_id", F.struct("ts", "event_id", "email",
+                            F.lit(NEW_ACCOUNT_LOGIN_COUNT).cast("bigint").alias("login_count"),
+                            F.lit(None).cast("bigint").alias("claps")).alias("account"))
+    # A stored account has no registration time, and null sorts before any time.
+    return (stored.union(new).where(F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.min("account").alias("account"))
+            .select("user_id", "account.email", "account.login_count", "account.claps"))

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homematch.operators.requests import NO_HOMES
+from homematch.functions.lookup import PROPERTY_TYPE_LABELS
+from homematch.operators.requests import NO_HOMES, normalized_city, normalized_state, normalized_zip
 from homematch.schemas import FEATURES
 from homematch.session import broadcast_limit_bytes
 from homematch.sources.tables import spread_small_scan
@@ -127,3 +128,23 @@ def unmatched_requests(searchable: DataFrame, bounds: DataFrame) -> DataFrame:
     return (searchable.select("request_id")
             .join(bounds.select("request_id"), "request_id", "left_anti")
             .select("request_id", F.lit(NO_HOMES).alias("error")))
+
+
+def hidden_listings(listings: DataFrame) -> DataFrame:
+    """Listings that some or all searches miss because of how they are stored.
+
+    ``bad_fields`` names the fields that keep a listing out of every search. A part of
+    its location is missed when it is empty or not in the form that requests are
+    brought to, so that no request can name it.
+    """
+    bad = {"price": F.col("price").isNull()}
+    bad |= {f: F.col(f).isNull() | F.isnan(f) for f in FEATURES}
+    bad |= {"year_built": F.col("year_built").isNull(),
+            "property_type": ~F.coalesce(F.col("property_type").isin(*PROPERTY_TYPE_LABELS.values()), F.lit(False))}
+    reachable = {"state": normalized_state, "city": normalized_city, "zip": normalized_zip}
+    judged = listings.select(
+        "id", F.array_compact(F.array(*[F.when(is_bad, F.lit(f)) for f, is_bad in bad.items()])).alias("bad_fields"),
+        *[F.coalesce(form(F.col(part)) != F.col(part), F.lit(True)).alias(f"{part}_missed")
+          for part, form in reachable.items()])
+    never = (F.size("bad_fields") > 0) | (F.col("state_missed") & F.col("city_missed") & F.col("zip_missed"))
+    return judged.withColumn("never_found", never).where("never_found OR state_missed OR city_missed OR zip_missed")

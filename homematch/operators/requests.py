@@ -124,13 +124,17 @@ def preference_weights(requests: DataFrame) -> DataFrame:
 
 
 def prepare_requests(raw: DataFrame, json_col: str = "body") -> DataFrame:
-    """Parse, normalise, validate and weigh raw requests in one projection chain.
+    """Parse, normalise, validate and weigh raw requests in one projection chain."""
+    return prepare_parsed(parse_requests(raw, json_col))
+
+
+def prepare_parsed(parsed: DataFrame) -> DataFrame:
+    """Normalise, validate and weigh parsed requests.
 
     Adds the listing label the type code names (``type_label``), and the one
     location key the request joins on: its most specific non-null part,
     zip before city before state.
     """
-    parsed = parse_requests(raw, json_col)
     prepared = preference_weights(validate_requests(normalize_locations(parsed)))
     key_kind = (F.when(F.col("n_zip").isNotNull(), F.lit("zip"))
                 .when(F.col("n_city").isNotNull(), F.lit("city"))
@@ -140,3 +144,20 @@ def prepare_requests(raw: DataFrame, json_col: str = "body") -> DataFrame:
         "*",
         property_type_label(F.col("property_type")).alias("type_label"),
         key_kind.alias("key_kind"), key_value.alias("key_value"))
+
+
+def prepare_logged_searches(searches: DataFrame) -> DataFrame:
+    """Logged searches as prepared requests that run with exactly the values stored.
+
+    Each keeps the weights of its mode. Its mode is then left null, so that nothing is
+    drawn for a dimension stored as 0. A NaN dimension cannot be searched for.
+    """
+    parsed = searches.select(F.col("s_id").alias("request_id"), F.col("u_id").alias("user_id"),
+                             F.col("time_stamp").alias("ts"), F.lit(True).alias("well_formed"),
+                             *[name for name, *_ in REQUEST_FIELDS])
+    nan = F.lit(False)
+    for f in FEATURES:
+        nan = nan | F.coalesce(F.isnan(f), F.lit(False))
+    return prepare_parsed(parsed).withColumns({
+        "submission_type": F.lit(None).cast("int"),
+        "error": F.coalesce(F.col("error"), F.when(nan, F.lit(INVALID_REQUEST)))})

@@ -6,30 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homematch.operators import accounts as acc
 from homematch.operators import engagement, history
-from homematch.plans.accounts import fold_users, write_snapshot
+from homematch.plans.accounts import fold_months, fold_users, monthly_changes, write_snapshot
+from homematch.plans.search_log import read_history
 from homematch.session import new_work_dir
 from homematch.sources import read_table
 
 
 # -- history ----------------------------------------------------------------
-def recent_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+# ``log_dir`` names the output folder of a search job whose searches count, too.
+def recent_searches(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """Each signed-in user's ten most recent searches, newest first."""
-    return history.recent_searches(read_table(spark, tables_dir, "searches"))
+    searches, _ = read_history(spark, tables_dir, log_dir)
+    return history.recent_searches(searches)
 
 
-def replay_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_searches(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """Every signed-in user's logged searches replayed with current listing values."""
-    searches = read_table(spark, tables_dir, "searches")
-    return history.replay_searches(history.owner_lookups(searches),
-                                   read_table(spark, tables_dir, "search_results"),
+    searches, found = read_history(spark, tables_dir, log_dir)
+    return history.replay_searches(history.owner_lookups(searches), found,
                                    read_table(spark, tables_dir, "listings"))
 
 
-def recent_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recent_search_results(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """The listings of each user's ten most recent searches."""
-    return history.recent_search_results(read_table(spark, tables_dir, "searches"),
-                                         read_table(spark, tables_dir, "search_results"),
-                                         read_table(spark, tables_dir, "listings"))
+    searches, found = read_history(spark, tables_dir, log_dir)
+    return history.recent_search_results(searches, found, read_table(spark, tables_dir, "listings"))
 
 
 # -- claps ------------------------------------------------------------------
@@ -99,3 +100,12 @@ def refresh_users(spark: SparkSession, tables_dir: str, output_path: str | None
     path = output_path or new_work_dir(spark, "users-snapshot")
     write_snapshot(snapshot, path)
     return spark.read.parquet(path)
+
+
+def monthly_users_snapshots(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Batch job: write a users snapshot for every new month of events, and list what each month changed."""
+    root = output_dir or new_work_dir(spark, "users-months")
+    users = read_table(spark, tables_dir, "users")
+    fold_months(users, read_table(spark, tables_dir, "account_events"),
+                read_table(spark, tables_dir, "clap_events"), root)
+    return monthly_changes(users, root)

@@ -163,3 +163,25 @@ SELECT u.user_id, coalesce(t.email, u.email) AS email,
 FROM accounts u LEFT JOIN latest t USING (user_id) LEFT JOIN logins g USING (user_id)
   LEFT JOIN clap_aggs a USING (user_id)
 """
+
+STALE_PRICES_SQL = f"""
+WITH {_RECENT_CTE},
+shown AS (
+  SELECT s.u_id, s.s_id, s.time_stamp AS searched_at, r.rank, r.h_id, l.price AS price_now
+  FROM recent s JOIN search_results r ON r.s_id = s.s_id JOIN listings l ON l.id = r.h_id
+  WHERE s.rank <= {N_RECENT}),
+dated AS (
+  SELECT u_id, s_id, searched_at, rank, h_id,
+    CASE
+      WHEN EXISTS (SELECT * FROM price_changes c WHERE c.listing_id = h_id AND c.changed_at <= searched_at)
+        THEN (SELECT new_price FROM price_changes c WHERE c.listing_id = h_id AND c.changed_at <= searched_at
+              ORDER BY changed_at DESC LIMIT 1)
+      WHEN EXISTS (SELECT * FROM price_changes c WHERE c.listing_id = h_id)
+        THEN (SELECT old_price FROM price_changes c WHERE c.listing_id = h_id ORDER BY changed_at LIMIT 1)
+      ELSE price_now END AS price_then,
+    price_now,
+    (SELECT max(changed_at) FROM price_changes c WHERE c.listing_id = h_id AND c.changed_at > searched_at)
+      AS last_changed_at
+  FROM shown)
+SELECT * FROM dated WHERE price_then IS DISTINCT FROM price_now
+"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homematch.operators import accounts as acc
 from homematch.operators import engagement
+from homematch.streaming.runs import read_committed, write_attempt
 
 SNAPSHOT_COLUMNS = ["user_id", "email", "login_count", "claps"]
 
@@ -20,8 +21,10 @@ def fold_users(users: DataFrame, account_events: DataFrame, clap_events: DataFra
     user_id, so the accounts side is shuffled once and joined to each.
     """
     events = acc.distinct_events(account_events)
-    registrations = acc.register_users(users, events)
-    accounts = acc.all_accounts(users, registrations)
+    return _fold_events(acc.all_accounts(users, acc.register_users(users, events)), events, clap_events)
+
+
+def _fold_events(accounts: DataFrame, events: DataFrame, clap_events: DataFrame) -> DataFrame:
     joined = (accounts
               .join(acc.latest_emails(events), "user_id", "left")
               .join(acc.login_totals(events), "user_id", "left")
@@ -44,3 +47,49 @@ def write_snapshot(snapshot: DataFrame, output_path: str) -> None:
     a new version path writes the same snapshot.
     """
     snapshot.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(output_path)
+
+
+SNAPSHOT_SCHEMA = "user_id bigint, email string, login_count bigint, claps bigint"
+
+
+def read_months(spark: SparkSession, root: str) -> DataFrame:
+    """All complete monthly snapshots under ``root``, with their ``month``."""
+    return read_committed(spark, root, f"{SNAPSHOT_SCHEMA}, month date").select(
+        F.col("month").cast("date").alias("month"), *SNAPSHOT_COLUMNS)
+
+
+def _month(events: DataFrame, month) -> DataFrame:
+    start = F.lit(month)
+    return events.where((F.col("ts") >= start.cast("timestamp"))
+                        & (F.col("ts") < F.add_months(start, 1).cast("timestamp")))
+
+
+def fold_months(users: DataFrame, account_events: DataFrame, clap_events: DataFrame, root: str) -> None:
+    """Write one users snapshot under ``root`` for each month of events after its latest one.
+
+    Every snapshot starts from the one before it, the first from ``users``. A month
+    is complete once its write is committed, and is never applied or written again.
+    Months are those of the session's time zone.
+    """
+    spark = users.sparkSession
+    latest = read_months(spark, root).agg(F.max("month")).first()[0]
+    months = account_events.select("ts").union(clap_events.select("ts")).select(
+        F.trunc("ts", "month").alias("month")).distinct()
+    for (month,) in sorted(months.where(F.col("month").isNotNull()).collect()):
+        if latest and month <= latest:
+            continue
+        before = users if latest is None else read_months(spark, root).where(F.col("month") == F.lit(latest))
+        events = acc.distinct_events(_month(account_events, month))
+        accounts = acc.oldest_accounts(before, acc.register_users(before, events), events)
+        write_attempt(_fold_events(accounts, events, _month(clap_events, month)), root, "month", str(month))
+        latest = month
+
+
+def monthly_changes(users: DataFrame, root: str) -> DataFrame:
+    """Per month, the accounts that are new in its snapshot or differ there from the one before."""
+    start = users.select(F.lit(None).cast("date").alias("month"), *SNAPSHOT_COLUMNS)
+    values = F.struct(*SNAPSHOT_COLUMNS[1:])
+    earlier = F.lag(values).over(Window.partitionBy("user_id").orderBy("month"))
+    compared = start.unionByName(read_months(users.sparkSession, root)).withColumn("_before", earlier)
+    return compared.where(F.col("month").isNotNull() & ~values.eqNullSafe(F.col("_before"))).select(
+        "month", *SNAPSHOT_COLUMNS)

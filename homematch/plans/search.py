@@ -10,6 +10,7 @@ joins are small enough to broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -32,16 +33,21 @@ DRAW_ROW_BYTES = 40
 
 
 class SearchRun:
-    """All stages of answering ``raw_requests`` against ``listings``."""
+    """All stages of answering ``raw_requests`` against ``listings``.
+
+    ``prepare`` turns the raw rows into prepared requests.
+    """
 
     def __init__(self, raw_requests: DataFrame, listings: DataFrame,
                  k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
-                 model_tag: str = results.DEFAULT_MODEL_TAG):
+                 model_tag: str = results.DEFAULT_MODEL_TAG,
+                 prepare: Callable[[DataFrame], DataFrame] = prepare_requests):
         self.raw_requests = raw_requests
         self.listings = listings
         self.k = k
         self.seed = seed
         self.model_tag = model_tag
+        self.prepare = prepare
 
     # -- requests -----------------------------------------------------------
     @cached_property
@@ -54,7 +60,7 @@ class SearchRun:
         re-read rather than a re-parse.
         """
         shared_root(self.raw_requests.sparkSession)
-        return prepare_requests(self.raw_requests).checkpoint(eager=True)
+        return self.prepare(self.raw_requests).checkpoint(eager=True)
 
     @cached_property
     def searchable(self) -> DataFrame:

@@ -12,8 +12,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homematch.operators import filters, ranking, requests as req_ops
-from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SearchRun
+from homematch.operators import filters, matching, ranking, requests as req_ops, scoring
+from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SCORING_ROW_BYTES, SearchRun
+from homematch.plans.single_search import answer_request
 from homematch.schemas import FEATURES, LISTING_COLUMNS, LISTING_PAYLOAD
 from homematch.sources import read_table
 
@@ -177,43 +178,18 @@ def log_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The literal request of the single-search entry point: single-family homes
 # in NC priced 100,000 to 400,000, built 1960 to 2015, nearest to 3 bedrooms,
 # 2 bathrooms and 1,800 sq ft.
-NC_SINGLE_FAMILY = {
+NC_SINGLE_FAMILY_REQUEST = json.dumps({
     "submission_type": 2, "property_type": 1,
     "price": {"min": 100000, "max": 400000}, "year_built": {"min": 1960, "max": 2015},
     "location": {"state": "nc", "city": "", "zip": None},
     "dimensions": {"bedrooms": 3, "bathrooms": 2, "sqft": 1800},
-}
-NC_SINGLE_FAMILY_REQUEST = json.dumps(NC_SINGLE_FAMILY)
-
-
-def prefilter_for(spark: SparkSession, listings: DataFrame, request: dict) -> DataFrame:
-    """Listings narrowed by one literal request's own filters.
-
-    With literal bounds Catalyst pushes these predicates into the scan, so
-    a single search skips the row groups it cannot match; the search's join
-    applies the same rules again, so results are unchanged.
-    """
-    price, years, loc = request["price"], request["year_built"], request["location"]
-    narrowed = filters.filter_property_type(listings, request["property_type"])
-    narrowed = filters.filter_price(narrowed, price["min"], price["max"])
-    narrowed = filters.filter_year_built(narrowed, years["min"], years["max"])
-    state, city, zip_code = filters.normalize_location_args(
-        spark, loc["state"], loc["city"], loc["zip"])
-    return filters.filter_location(narrowed, state, city, zip_code)
-
-
-def single_request(spark: SparkSession, body: str, request_id: int = 0) -> DataFrame:
-    """A one-row request table holding ``body``."""
-    return spark.createDataFrame(
-        [(request_id, None, None, body)],
-        "request_id bigint, user_id bigint, ts timestamp, body string")
+})
 
 
 def nc_single_family_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten single-family homes in NC closest to 3 bed, 2 bath, 1,800 sq ft."""
-    listings = prefilter_for(spark, read_table(spark, tables_dir, "listings"), NC_SINGLE_FAMILY)
-    run = SearchRun(single_request(spark, NC_SINGLE_FAMILY_REQUEST), listings)
-    return run.recommendations.select("rank", "id", "distance", *LISTING_PAYLOAD)
+    answer = answer_request(read_table(spark, tables_dir, "listings"), NC_SINGLE_FAMILY_REQUEST)
+    return answer.where(F.col("error").isNull()).select("rank", "id", "distance", *LISTING_PAYLOAD)
 
 
 def search_demand_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,3 +214,30 @@ def demand_by_location(run: SearchRun) -> DataFrame:
         F.count_if(F.col("error") == F.lit(req_ops.NO_HOMES)).alias("no_homes"))
     return grouped.select("state", "city", "zip", "requests", "no_homes",
                           (F.col("no_homes") / F.col("requests")).alias("no_homes_share"))
+
+
+def lucky_draw_outcomes(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether the drawn bedrooms, bathrooms and sqft of each lucky request match a home exactly."""
+    run = SearchRun(
+        read_table(spark, tables_dir, "search_requests"), read_table(spark, tables_dir, "listings"), seed=seed,
+        prepare=lambda raw: req_ops.prepare_requests(raw).where(F.col("submission_type") == req_ops.LUCKY_MODE))
+    return draw_outcomes(run)
+
+
+def draw_outcomes(run: SearchRun) -> DataFrame:
+    """Per successful request of ``run``: its targets, how many were drawn, and its exact matches."""
+    drawn = sum((scoring.needs_draw(f).cast("int") for f in FEATURES), F.lit(0))
+    targets = run.ok_requests.select("request_id", drawn.alias("drawn"), *[f"target_{f}" for f in FEATURES])
+    wanted = matching.maybe_broadcast(targets, run.searchable_rows, SCORING_ROW_BYTES)
+    same = [F.col(f) == F.col(f"target_{f}") for f in FEATURES]
+    exact = (run.candidates.withColumnRenamed("request_id", "_request")
+             .join(wanted, [F.col("_request") == F.col("request_id"), *same])
+             .groupBy("request_id").agg(F.count("*").alias("exact_matches")))
+    matches = F.coalesce("exact_matches", F.lit(0))
+    return targets.join(exact, "request_id", "left").select(
+        *targets.columns, matches.alias("exact_matches"), (matches > 0).alias("matched"))
+
+
+def hidden_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that searches miss because of how they are stored, with the fields to mend."""
+    return matching.hidden_listings(read_table(spark, tables_dir, "listings"))

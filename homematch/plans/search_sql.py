@@ -404,3 +404,80 @@ FROM errors
 WHERE error IS NULL
 GROUP BY n_state, n_city, n_zip
 """
+
+LUCKY_DRAW_OUTCOMES_SQL = f"""
+WITH {_DRAWS_CTE}
+SELECT s.request_id,
+  (SELECT count(*) FROM draws d WHERE d.request_id = s.request_id) AS drawn,
+  s.target_bedrooms, s.target_bathrooms, s.target_sqft,
+  count(c.id) AS exact_matches, count(c.id) > 0 AS matched
+FROM scoring s LEFT JOIN candidates c
+  ON c.request_id = s.request_id AND c.bedrooms = s.target_bedrooms
+ AND c.bathrooms = s.target_bathrooms AND c.sqft = s.target_sqft
+WHERE s.submission_type = 1
+GROUP BY s.request_id, s.target_bedrooms, s.target_bathrooms, s.target_sqft
+"""
+
+HIDDEN_LISTINGS_SQL = f"""
+WITH judged AS (
+  SELECT id, list_filter([
+      CASE WHEN price IS NULL THEN 'price' END,
+      CASE WHEN bedrooms IS NULL OR isnan(bedrooms) THEN 'bedrooms' END,
+      CASE WHEN bathrooms IS NULL OR isnan(bathrooms) THEN 'bathrooms' END,
+      CASE WHEN sqft IS NULL OR isnan(sqft) THEN 'sqft' END,
+      CASE WHEN year_built IS NULL THEN 'year_built' END,
+      CASE WHEN property_type IS NULL OR property_type NOT IN (
+        'Single Family Residential', 'Multi-Family (2-4 Unit)', 'Multi-Family (5+ Unit)',
+        'Townhouse', 'Condo/Co-op', 'Mobile/Manufactured Home') THEN 'property_type' END
+    ], lambda x: x IS NOT NULL) AS bad_fields,
+    coalesce(state, '') = '' OR upper(state) <> state AS state_missed,
+    coalesce(city, '') = '' OR {_title("city")} <> city AS city_missed,
+    coalesce(zip, '') = '' AS zip_missed
+  FROM listings)
+SELECT *, len(bad_fields) > 0 OR (state_missed AND city_missed AND zip_missed) AS never_found
+FROM judged WHERE len(bad_fields) > 0 OR state_missed OR city_missed OR zip_missed
+"""
+
+_SEARCH_COLUMNS = ("s_id, time_stamp, submission_type, city, state, zip, price_max, price_min, "
+                   "bedrooms, bathrooms, sqft, property_type, year_built_max, year_built_min, u_id")
+
+REFRESHED_HISTORY_SQL = f"""
+WITH {_SCORED_CTE},
+log AS (
+  SELECT {_SEARCH_COLUMNS} FROM searches
+  UNION ALL
+  SELECT request_id, ts, submission_type, city, state, zip, price_max, price_min, target_bedrooms,
+    target_bathrooms, target_sqft, property_type, year_built_max, year_built_min, user_id
+  FROM scoring WHERE request_id NOT IN (SELECT s_id FROM searches)),
+found AS (
+  SELECT s_id, h_id FROM search_results
+  UNION ALL
+  SELECT request_id, id FROM kept WHERE request_id NOT IN (SELECT s_id FROM searches)),
+recent AS (
+  SELECT *, row_number() OVER (PARTITION BY u_id ORDER BY time_stamp DESC, s_id DESC) AS rank
+  FROM log WHERE u_id IS NOT NULL)
+SELECT {_SEARCH_COLUMNS}, CAST(rank AS INTEGER) AS rank,
+  (SELECT count(*) FROM found f WHERE f.s_id = r.s_id) AS n_results
+FROM recent r WHERE rank <= 10
+"""
+
+# Recent searches in the place of parsed requests. Mode 3 takes a stored 0 literally, as a
+# lucky search run again does.
+_LOGGED_CTE = """recent AS (
+  SELECT *, row_number() OVER (PARTITION BY u_id ORDER BY time_stamp DESC, s_id DESC) AS place
+  FROM searches WHERE u_id IS NOT NULL),
+parsed AS (
+  SELECT s_id AS request_id, u_id AS user_id, time_stamp AS ts, true AS well_formed,
+    CASE submission_type WHEN 1 THEN 3 ELSE submission_type END AS submission_type,
+    property_type, price_min, price_max, year_built_min, year_built_max, state, city, zip,
+    bedrooms, bathrooms, sqft
+  FROM recent WHERE place <= 10
+    AND NOT isnan(bedrooms) AND NOT isnan(bathrooms) AND NOT isnan(sqft))"""
+
+NEW_HOMES_SQL = f"""
+WITH {_SCORED_CTE.replace(_PARSED_CTE, _LOGGED_CTE)}
+SELECT s.u_id, s.s_id, s.time_stamp AS searched_at, CAST(k.rank AS INTEGER) AS rank, k.id, k.distance,
+  l.price, l.address, l.city, l.state, l.zip, l.url
+FROM kept k JOIN searches s ON s.s_id = k.request_id JOIN listings l ON l.id = k.id
+WHERE NOT EXISTS (SELECT * FROM search_results r WHERE r.s_id = s.s_id AND r.h_id = k.id)
+"""

@@ -25,6 +25,13 @@ LISTINGS = T.StructType([
     T.StructField("price_per_sqft", T.DoubleType()),
 ])
 
+PRICE_CHANGES = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("old_price", T.LongType()),
+    T.StructField("new_price", T.LongType()),
+])
+
 SEARCH_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -81,6 +88,7 @@ ACCOUNT_EVENTS = T.StructType([
 
 TABLES = {
     "listings": LISTINGS,
+    "price_changes": PRICE_CHANGES,
     "search_requests": SEARCH_REQUESTS,
     "searches": SEARCHES,
     "search_results": SEARCH_RESULTS,

@@ -21,13 +21,18 @@ def answer_search_requests(spark: SparkSession, tables_dir: str, output_dir: str
     n_results, model) for every request answered under ``output_dir``.
     """
     root = output_dir or new_work_dir(spark, "search-answers")
-    raw = read_table(spark, tables_dir, "search_requests")
-    done = search_log.read_answers(spark, root).select("request_id")
-    raw = raw.join(done, "request_id", "left_anti")
-    run = SearchRun(raw, read_table(spark, tables_dir, "listings"), k=k, seed=seed)
+    answer_new_requests(read_table(spark, tables_dir, "search_requests"),
+                        read_table(spark, tables_dir, "listings"), root, k, seed)
+    return search_log.read_answers(spark, root).select(*search_log.ANSWER_COLUMNS)
+
+
+def answer_new_requests(raw: DataFrame, listings: DataFrame, root: str, k: int = DEFAULT_K,
+                        seed: int = DEFAULT_SEED) -> None:
+    """Answer the requests that ``root`` holds no answer for yet, and commit theirs in one write."""
+    done = search_log.read_answers(raw.sparkSession, root).select("request_id")
+    run = SearchRun(raw.join(done, "request_id", "left_anti"), listings, k=k, seed=seed)
     if run.requests.limit(1).count() > 0:
         search_log.write_run(search_log.answer_rows(run), root, f"batch-{uuid.uuid4().hex[:12]}")
-    return search_log.read_answers(spark, root).select(*search_log.ANSWER_COLUMNS)
 
 
 def start_search_stream(spark: SparkSession, tables_dir: str, root: str,

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ["listings", "search_requests", "searches", "search_results", "users",
+TABLES = ["listings", "price_changes", "search_requests", "searches", "search_results", "users",
           "clap_events", "account_events"]
 
 
@@ -35,6 +36,8 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
 def _cell(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return ("0null",)
+    if isinstance(v, (list, np.ndarray)):
+        return ("3list", tuple(map(_cell, v)))
     if isinstance(v, float):
         if math.isnan(v):
             return ("0null",)
