@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from homematch.llm.words import text_bytes, text_offsets, text_slices
 
-MEMO_CHUNKS = 1_000_000
+MEMO_CHUNKS = 500_000
+ENCODED_BYTES = 512 << 10  # of text are encoded at once, or one text
 JOINED_CHUNKS = 1_000
 # A new chunk starts at a space or newline that follows a character other than white space.
 _CHUNKS = re.compile(r"(?s).(?:[^ \n]+|(?<!\S)[ \n])*")
@@ -136,7 +137,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", offsets: bool = Fa
     def encoded(texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.list_(pa.int32()))]
         starts = [pa.array([], pa.list_(pa.int32()))]
-        for _, some in text_slices(texts):
+        for _, some in text_slices(texts, ENCODED_BYTES):
             ids, counts = _encoder(shared.value).encode(some.to_pylist())
             parts.append(_lists(ids, counts))
             if offsets:
