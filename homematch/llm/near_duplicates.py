@@ -5,6 +5,10 @@ labels puts documents with long common prefixes next to each other, so a documen
 neighbours in a tree are its candidates: where documents are dense, neighbours
 agree to a greater depth than where they are sparse. Candidates whose sketches
 agree are confirmed on their full shingle sets.
+
+A document in a crowded place meets only some of the others there. Such documents
+are also joined on their rarest shingles, which leaves out no pair that is similar
+enough; pairs that are already in one group are skipped.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homematch.llm.components import connected_components
-from homematch.llm.words import Words, constants, split_words, text_slices, window_hashes
+from homematch.llm.words import Words, constants, hash_ranges, split_words, text_slices, window_hashes
 from homematch.session import shared_root
 
 SHINGLE_WORDS = 5
@@ -29,6 +33,7 @@ SKETCH_BYTES = 64
 # Sketches agree in this share of bytes at least; true links lie more than four deviations above it.
 SKETCH_AGREEMENT = 0.65
 BROADCAST_IDS = 2_000_000
+BLOCK_SHINGLES = 1 << 20
 _FACTORS = constants(TREES * DEPTH, seed=3)
 _SIGNATURE = "doc_id bigint, n_shingles bigint, set_hash binary, signature binary"
 
@@ -85,10 +90,14 @@ def _bytes(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sorted neighbours in one tree that share a prefix and whose sketches agree."""
+    """Pairs of sorted neighbours in one tree that share a prefix and whose sketches agree.
+
+    A document that shares its prefix with one further away is paired with itself.
+    """
     width = 1 + 4 * DEPTH
     kept_ids, kept_labels, kept_sketches = np.zeros(0, np.int64), np.zeros((0, width), np.uint8), np.zeros(
         (0, SKETCH_BYTES), np.uint8)
+    reach = NEIGHBOURS + 1
     for batch in batches:
         ids = np.concatenate([kept_ids, batch.column(0).to_numpy()])
         labels = np.concatenate([kept_labels, _bytes(batch.column(1), width)])
@@ -100,19 +109,23 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             agreement = (sketches[later] == sketches[later - step]).mean(axis=1)
             later, agreement = later[agreement >= SKETCH_AGREEMENT], agreement[agreement >= SKETCH_AGREEMENT]
             found.append((ids[later], ids[later - step], agreement))
+        far = np.arange(reach, len(ids))
+        far = far[(labels[far, :5] == labels[far - reach, :5]).all(axis=1)]
+        crowded = ids[np.union1d(far, far - reach)]
+        found.append((crowded, crowded, np.ones(len(crowded))))
         a, b, agreement = map(np.concatenate, zip(*found))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agreement)], ["a", "b", "agreement"])
-        kept_ids, kept_labels, kept_sketches = ids[-NEIGHBOURS:], labels[-NEIGHBOURS:], sketches[-NEIGHBOURS:]
+        kept_ids, kept_labels, kept_sketches = ids[-reach:], labels[-reach:], sketches[-reach:]
 
 
 def forest_candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that are near each other in some tree.
+    """Pairs (a, b) of documents that are near each other in some tree; (a, a) for a crowded document.
 
     ``signed`` has ``doc_id`` and ``signature``. Every tree is sorted over all
     partitions, so a large group of near copies spreads over as many as it needs,
     and a document meets NEIGHBOURS others on either side however large its group
-    is. Two neighbours that a partition edge parts meet in the other trees.
+    is. It is crowded if more than these share its prefix. Two neighbours that a partition edge parts meet in the other trees.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     sketch = F.concat(*(F.substring("signature", 8 * k + 4, 1) for k in range(SKETCH_BYTES)))
@@ -173,6 +186,81 @@ def hub_candidates(pairs: DataFrame, links: DataFrame, groups: DataFrame) -> Dat
             .distinct().join(pairs, ["a", "b"], "left_anti"))
 
 
+def _common_shingles(rows: pa.Table) -> pa.Table:
+    """For one range of hashes: in how many documents each block's shingles occur."""
+    hashes = [np.frombuffer(h, np.int64) for h in rows.column("hashes").to_pylist()]
+    counts = np.concatenate([np.frombuffer(c, np.int32) for c in rows.column("counts").to_pylist()])
+    known, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    total = np.bincount(place, counts, len(known)).astype(np.int32)[place]
+    parts = np.split(total, np.cumsum([len(h) for h in hashes])[:-1])
+    return pa.table({"block": rows.column("block"), "part": rows.column("part"),
+                     "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+
+
+def rarest_shingles(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The shingles by which each document of ``sets`` meets every other that is similar enough.
+
+    In one order of all shingles, rarest first, two sets that share ``percent`` of their
+    union share one of the first few. The smaller set needs fewer of them, marked
+    ``leads``. Columns: ``doc_id``, ``n`` (the set's size), ``shingle`` and ``leads``.
+    Shingles of a single document are left out.
+    """
+    blocks = sets.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0] // BLOCK_SHINGLES + 1
+    dealt = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+
+    def flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        shingles = rows.column("shingles").combine_chunks()
+        return shingles.flatten().to_numpy().view(np.uint64), shingles.value_lengths().to_numpy()
+
+    def send(rows: pa.Table) -> pa.Table:
+        hashes, counts = np.unique(flat(rows)[0], return_counts=True)
+        edges = hash_ranges(hashes, blocks)
+        full = np.flatnonzero(np.diff(edges))
+        cut = lambda values: pa.array([values[edges[k]: edges[k + 1]].tobytes() for k in full], pa.binary())
+        return pa.table({"block": pa.array(np.full(len(full), rows.column("block")[0].as_py()), pa.int32()),
+                         "part": pa.array(full, pa.int32()), "hashes": cut(hashes), "counts": cut(counts.astype(np.int32))})
+
+    def choose(rows: pa.Table, known: pa.Table) -> pa.Table:
+        shingles, sizes = flat(rows)
+        hashes, place = np.unique(shingles, return_inverse=True)
+        edges, counts = hash_ranges(hashes, blocks), np.zeros(len(hashes), np.int32)
+        for part, own in zip(known.column("part").to_pylist(), known.column("counts").to_pylist()):
+            counts[edges[part]: edges[part + 1]] = np.frombuffer(own, np.int32)
+        row, seen = np.repeat(np.arange(len(sizes)), sizes), counts[place]
+        order = np.lexsort((shingles, seen, row))
+        rank = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        n = sizes[row].astype(np.int64)
+        leads = rank <= n + (-2 * percent * n) // (100 + percent)
+        kept = (rank <= n + (-percent * n) // 100) & (seen[order] > 1)
+        return pa.table({"doc_id": rows.column("doc_id").combine_chunks().take(pa.array(row[kept])), "n": n[kept],
+                         "shingle": shingles[order][kept].view(np.int64), "leads": leads[kept]})
+
+    counted = (dealt.groupBy("block").applyInArrow(send, "block int, part int, hashes binary, counts binary")
+               .groupBy("part").applyInArrow(_common_shingles, "block int, part int, counts binary"))
+    return dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        choose, "doc_id bigint, n bigint, shingle bigint, leads boolean")
+
+
+def crowded_candidates(sets: DataFrame, groups: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """All pairs of documents in ``sets`` that may be similar enough and are not yet in one group.
+
+    Groups that share a shingle are paired first, so that a large group costs nothing by itself.
+    """
+    rare = (rarest_shingles(sets, percent).join(groups.toDF("doc_id", "component"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")).checkpoint())
+    several = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("shingle")
+    rare = rare.join(several, "shingle", "left_semi").checkpoint()
+    present = rare.groupBy("shingle", "component").agg(F.max("leads").alias("leads"))
+    met = (present.where("leads").select("shingle", "component")
+           .join(present.select("shingle", F.col("component").alias("other")), "shingle").where("component <> other"))
+    smaller = rare.where("leads").select("shingle", "component", F.col("doc_id").alias("a"), F.col("n").alias("n_a"))
+    larger = rare.select("shingle", F.col("component").alias("other"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"))
+    return (met.join(smaller, ["shingle", "component"]).join(larger, ["shingle", "other"])
+            .where(f"n_a <= n_b AND 100 * n_a >= {percent} * n_b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` (its group's smallest id) and ``kept``.
 
@@ -186,11 +274,20 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     same_set = ["set_hash", "n_shingles"]
     found = signed.where("n_shingles > 0").groupBy(*same_set).agg(
         F.min(F.struct("doc_id", "signature")).alias("first"))
-    pairs = forest_candidates(found.select("first.*")).checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    near = forest_candidates(found.select("first.*")).checkpoint()
+    pairs, crowded = near.where("a < b").select("a", "b"), near.where("a = b").select(F.col("a").alias("doc_id"))
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = shingle_sets(docs, ids, text).checkpoint()
     links = confirmed_links(pairs, sets).checkpoint()
-    more = confirmed_links(hub_candidates(pairs, links, connected_components(links)), sets)
+    groups = connected_components(links)
+    while True:
+        tried = hub_candidates(pairs, links, groups).checkpoint()
+        more = confirmed_links(tried, sets).checkpoint()
+        if more.isEmpty():
+            break
+        pairs, links = pairs.union(tried), links.union(more)
+        groups = connected_components(links)
+    more = confirmed_links(crowded_candidates(sets.join(crowded, "doc_id", "left_semi"), groups), sets)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "first_id")
     members = found.select(*same_set, F.col("first.doc_id").alias("first_id")).join(groups, "first_id", "left")
     named = members.select(*same_set, F.coalesce("component", "first_id").alias("component"))

@@ -1,4 +1,5 @@
 import itertools
+import random
 
 from made_texts import WORD, changed, prose
 
@@ -20,14 +21,19 @@ def corpus():
     return [(7 * i + 3, text) for i, text in enumerate(texts)]
 
 
-def test_groups_equal_those_of_comparing_all_pairs(documents):
-    rows = corpus()
-    sets = {i: shingles(text) for i, text in rows}
+def all_pairs_groups(sets):
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def test_groups_equal_those_of_comparing_all_pairs(documents):
+    rows = corpus()
+    sets = {i: shingles(text) for i, text in rows}
+    group = all_pairs_groups(sets)
     found = near_duplicates.near_duplicate_groups(documents(rows)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
@@ -36,6 +42,20 @@ def test_groups_equal_those_of_comparing_all_pairs(documents):
     assert {r.doc_id for r in left.collect()} == {i for i in group if group[i] == i}
 
 
+def test_crowded_documents_meet_all_that_are_similar(documents):
+    made, places = random.Random(6), range(5, 300, 6)
+    reworded = lambda text, spots, name: " ".join(
+        f"{name}{k}" if k in spots else w for k, w in enumerate(text.split()))
+    base, form = prose(5, 304, 5000), prose(8, 304, 5000)
+    rows = [(0, base)] + [(k, reworded(base, made.sample(places, 4), f"copy{k}x")) for k in range(1, 300)]
+    for k in range(300, 500, 2):  # a form that is filled in twice almost alike each time
+        spots = made.sample(places, 6)
+        filled = reworded(form, spots[:3], f"both{k}x")
+        rows += [(k, reworded(filled, spots[3:4], f"left{k}x")), (k + 1, reworded(filled, spots[4:], f"right{k}x"))]
+    found = near_duplicates.near_duplicate_groups(documents(rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == all_pairs_groups({i: shingles(text) for i, text in rows})
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(99, 98), (98, 99), (70, 70)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
