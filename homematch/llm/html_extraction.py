@@ -5,6 +5,7 @@ article text (menus, adverts, forms and the like) leave an empty line. The text
 lengths summed over a sliding window of lines then rise from zero where an area of
 text begins (the surge) and fall back to zero where it ends (the dive). The
 heaviest area is the main text, and every line between its surge and dive is kept.
+An article or main element is one area, whatever was removed inside it.
 """
 
 from __future__ import annotations
@@ -47,22 +48,22 @@ def _unwanted(name: str, attributes: str) -> bool:
     return bool(words & (_COMMENT_NAMES if name in _ARTICLE else _NEVER_TEXT_NAMES))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """The page's blocks in order: text, weight, and whether it lies in an article.
+def page_lines(page: str) -> list[tuple[str, int, int]]:
+    """The page's blocks in order: text, weight, and the number of the outermost article it lies in, or 0.
 
-    A block's weight is its text length, without link text outside articles.
-    Removed elements leave one empty line, an article's edges leave WINDOW of them.
+    A block's weight is its text length, without link text outside articles. A run of
+    removed elements leaves one empty line, an outermost article's edges leave WINDOW of them.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, int]] = []
     text: list[str] = []
-    plain = at = articles = 0
+    plain = at = articles = outermost = 0
     skipped, depth, link = "", 0, False
 
     def end_block() -> None:
         nonlocal plain
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            lines.append((line, len(line) if articles else min(plain, len(line)), articles > 0))
+            lines.append((line, len(line) if articles else min(plain, len(line)), outermost if articles else 0))
         text.clear()
         plain = 0
 
@@ -84,12 +85,15 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 skipped = ""
         elif not closes and _unwanted(name, found[3]):
             end_block()
-            lines.append(("", 0, False))
+            if lines and lines[-1][0]:
+                lines.append(("", 0, 0))
             skipped, depth = name, 1
         elif name in _ARTICLE:
             end_block()
-            lines.extend([("", 0, False)] * WINDOW)
-            articles = max(0, articles + (-1 if closes else 1))
+            before, articles = articles, max(0, articles + (-1 if closes else 1))
+            if not before or not articles:
+                lines.extend([("", 0, 0)] * WINDOW)
+                outermost += not closes
         elif name in _SPACE:
             text.append(" ")
         elif name == "a":
@@ -107,14 +111,14 @@ def main_text(page: str) -> str:
     """The lines between the surge and the dive of the heaviest area, an article's before others."""
     lines = page_lines(page)
     areas: list[tuple[int, int]] = []
-    for i, (_, weight, _) in enumerate(lines):
-        if weight and areas and i - areas[-1][1] < WINDOW:
+    for i, (_, weight, article) in enumerate(lines):
+        if weight and areas and (i - areas[-1][1] < WINDOW or 0 < article == lines[areas[-1][0]][2]):
             areas[-1] = (areas[-1][0], i + 1)
         elif weight:
             areas.append((i, i + 1))
     if not areas:
         return ""
-    start, end = max(areas, key=lambda a: (lines[a[0]][2], sum(w for _, w, _ in lines[a[0]:a[1]])))
+    start, end = max(areas, key=lambda a: (lines[a[0]][2] > 0, sum(w for _, w, _ in lines[a[0]:a[1]])))
     return "\n".join(line for line, _, _ in lines[start:end] if line)
 
 

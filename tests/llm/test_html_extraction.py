@@ -20,6 +20,13 @@ def test_heaviest_area_wins_without_an_article():
         "The first long line.\nShort\nAnother line.")
 
 
+def test_removed_elements_do_not_part_an_article():
+    gap = "<div class='ad'>Buy</div><aside>More</aside><div class='newsletter'>Mail</div>"
+    assert main_text(PAGE % f"<article><p>One.</p>{gap}<p>Two, longer.</p></article>") == "One.\nTwo, longer."
+    assert main_text(f"<p>One.</p>{gap}<p>Two, longer.</p>") == "One.\nTwo, longer."
+    assert main_text(PAGE % "<main><h1>Title</h1><article><p>Text.</p></article></main>") == "Title\nText."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<p>cut &am", "<nav>open", "<article><p>x<script>y", "<a title='\"", "<<>>",
              "<article>" + "<p>word</p>" * 20_000]
