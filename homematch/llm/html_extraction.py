@@ -30,6 +30,7 @@ _NEVER_TEXT_NAMES = {"ad", "ads", "advert", "advertisement", "sponsored", "promo
                      "consent", "notice", "banner", "popup", "modal", "newsletter", "subscribe", "share", "social",
                      "related", "comment", "comments", "complementary", "contentinfo"}
 _COMMENT_NAMES = {"comment", "comments"}
+_COMMENTS = re.compile(r"(?:^|[\s\"'])comments?(?![a-z])")
 _ARTICLE = {"article", "main"}
 _NO_CONTENT = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -38,14 +39,67 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 _SPACE = {"br", "td", "th"}
 
 
-def _unwanted(name: str, attributes: str) -> bool:
-    """Whether an opening tag begins an element without article text."""
+def _unwanted(name: str, attributes: str) -> int:
+    """Whether an opening tag begins an element without article text: 2 if surely, 1 if its names suggest it."""
     if name in _NEVER_TEXT:
-        return True
+        return 2
     if name in _NO_CONTENT or name in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6") or not attributes:
-        return False
-    words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())}
-    return bool(words & (_COMMENT_NAMES if name in _ARTICLE else _NEVER_TEXT_NAMES))
+        return 0
+    names = [m[1].lower() for m in _NAMES.finditer(attributes)]
+    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
+    if not words & (_COMMENT_NAMES if name in _ARTICLE else _NEVER_TEXT_NAMES):
+        return 0
+    return 2 if any(map(_COMMENTS.search, names)) else 1
+
+
+def _wrappers(page: str) -> set[int]:
+    """Where elements begin whose names suggest no article text, but that hold most of it.
+
+    That is most of the text in articles, or of all text outside links if there is no article.
+    """
+    opened: dict[str, list[tuple[int, int, int]]] = {}
+    held: list[tuple[int, int, int]] = []
+    at = plain = inside = articles = depth = 0
+    skipped, link = "", False
+    while found := _TAG.search(page, at):
+        if not skipped:
+            size = len(page[at:found.start()].strip())
+            plain += 0 if link else size
+            inside += size if articles else 0
+        at = found.end()
+        if not found[2]:
+            continue
+        closes, name = bool(found[1]), found[2].lower()
+        if name in _RAW and not closes:
+            end = _RAW[name].search(page, at)
+            at = end.end() if end else len(page)
+            continue
+        if skipped:
+            if name == skipped and not found[3].endswith("/"):
+                depth += -1 if closes else 1
+            if not depth:
+                skipped = ""
+            continue
+        unwanted = 0 if closes else _unwanted(name, found[3])
+        if unwanted == 2:
+            skipped, depth = name, 1
+            continue
+        if name == "a":
+            link = not closes
+        if closes and opened.get(name):
+            start, plain_before, inside_before = opened[name].pop()
+            if start >= 0:
+                held.append((start, plain - plain_before, inside - inside_before))
+        elif not closes and name not in _NO_CONTENT:
+            opened.setdefault(name, []).append((found.start() if unwanted else -1, plain, inside))
+        if name in _ARTICLE:
+            articles = max(0, articles + (-1 if closes else 1))
+    if not skipped:
+        size = len(page[at:].strip())
+        plain += 0 if link else size
+        inside += size if articles else 0
+    held += [(start, plain - p, inside - i) for left in opened.values() for start, p, i in left if start >= 0]
+    return {start for start, p, i in held if (2 * i > inside if inside else 2 * p > plain)}
 
 
 def page_lines(page: str) -> list[tuple[str, int, int]]:
@@ -57,6 +111,7 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     lines: list[tuple[str, int, int]] = []
     text: list[str] = []
     plain = at = articles = outermost = 0
+    wrappers = _wrappers(page)
     skipped, depth, link = "", 0, False
 
     def end_block() -> None:
@@ -83,7 +138,7 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
                 depth += -1 if closes else 1
             if not depth:
                 skipped = ""
-        elif not closes and _unwanted(name, found[3]):
+        elif not closes and _unwanted(name, found[3]) and found.start() not in wrappers:
             end_block()
             if lines and lines[-1][0]:
                 lines.append(("", 0, 0))

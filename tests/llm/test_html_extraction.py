@@ -27,6 +27,14 @@ def test_removed_elements_do_not_part_an_article():
     assert main_text(PAGE % "<main><h1>Title</h1><article><p>Text.</p></article></main>") == "Title\nText."
 
 
+def test_wrappers_are_kept_whatever_their_names():
+    article = "<article class='no-comments'><p>Text.</p></article>"
+    for wrapper in ("class='page with-sidebar'", "id='content' class='has-banner'"):
+        assert main_text(f"<div {wrapper}>{PAGE % article}</div>") == "Text."
+        assert main_text(f"<div {wrapper}><p>Only text.</p></div><div class='ad'>Buy</div>") == "Only text."
+    assert main_text("<p>Short.</p><div class='comments'><article><p>A long answer.</p></article></div>") == "Short."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<p>cut &am", "<nav>open", "<article><p>x<script>y", "<a title='\"", "<<>>",
              "<article>" + "<p>word</p>" * 20_000]
