@@ -96,7 +96,8 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
 
     ``labelled`` holds ``text`` and ``toxic``. Texts that occur several times count once.
     """
-    toxic, total = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("toxic")).first()
+    toxic, total = labelled.groupBy(F.xxhash64("text")).agg(F.max("toxic").alias("toxic")).agg(
+        F.coalesce(F.sum("toxic"), F.lit(0)), F.count("toxic")).first()
     words = F.explode(F.array_distinct(F.split(F.lower("text"), "[^\\p{L}]+")))
     found = (labelled.select("toxic", F.xxhash64("text").alias("copy"), words.alias("word"))
              .where("word <> ''").groupBy("word", "copy").agg(F.max("toxic").alias("toxic"))
