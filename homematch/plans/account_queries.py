@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homematch.operators import accounts as acc
@@ -103,9 +105,13 @@ def refresh_users(spark: SparkSession, tables_dir: str, output_path: str | None
 
 
 def monthly_users_snapshots(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Batch job: write a users snapshot for every new month of events, and list what each month changed."""
+    """Batch job: write a users snapshot for every new month of events, and list what each month changed.
+
+    A month that has not ended is left for a later run into the same ``output_dir``;
+    without one there is no later run, and every month is written.
+    """
     root = output_dir or new_work_dir(spark, "users-months")
     users = read_table(spark, tables_dir, "users")
     fold_months(users, read_table(spark, tables_dir, "account_events"),
-                read_table(spark, tables_dir, "clap_events"), root)
+                read_table(spark, tables_dir, "clap_events"), root, None if output_dir else date.max)
     return monthly_changes(users, root)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +66,12 @@ def _month(events: DataFrame, month) -> DataFrame:
                         & (F.col("ts") < F.add_months(start, 1).cast("timestamp")))
 
 
-def fold_months(users: DataFrame, account_events: DataFrame, clap_events: DataFrame, root: str) -> None:
-    """Write one users snapshot under ``root`` for each month of events after its latest one.
+def fold_months(users: DataFrame, account_events: DataFrame, clap_events: DataFrame, root: str,
+                today: date | None = None) -> None:
+    """Write one users snapshot under ``root`` for each ended month of events after its latest one.
+
+    A month has ended if ``today`` (by default the current date) or an event lies in a
+    later one. Until then it waits for a later run, which finds all of its events.
 
     Every snapshot starts from the one before it, the first from ``users``. A month
     is complete once its write is committed, and is never applied or written again.
@@ -75,8 +81,10 @@ def fold_months(users: DataFrame, account_events: DataFrame, clap_events: DataFr
     latest = read_months(spark, root).agg(F.max("month")).first()[0]
     months = account_events.select("ts").union(clap_events.select("ts")).select(
         F.trunc("ts", "month").alias("month")).distinct()
-    for (month,) in sorted(months.where(F.col("month").isNotNull()).collect()):
-        if latest and month <= latest:
+    found = sorted(month for (month,) in months.where(F.col("month").isNotNull()).collect())
+    current = (today or spark.range(1).select(F.current_date()).first()[0]).replace(day=1)
+    for month in found:
+        if (latest and month <= latest) or month >= max(current, found[-1]):
             continue
         before = users if latest is None else read_months(spark, root).where(F.col("month") == F.lit(latest))
         events = acc.distinct_events(_month(account_events, month))

@@ -97,3 +97,14 @@ def test_each_month_starts_from_the_one_before(spark, scratch_dir, months):
         accounts.fold_months(users, events, claps, root)
         assert sorted(tuple(r) for r in accounts.monthly_changes(users, root).collect()) == want
     assert accounts.read_months(spark, root).groupBy("month").count().count() == 2
+
+
+def test_a_month_is_written_once_it_has_ended(spark, scratch_dir, months):
+    users, events, claps = months
+    root, whole = f"{scratch_dir}/users", f"{scratch_dir}/whole"
+    accounts.fold_months(users, events.where("ts < '2026-02-02'"), claps.limit(0), root, date(2026, 2, 2))
+    assert [r.month for r in accounts.read_months(spark, root).select("month").distinct().collect()] == [date(2026, 1, 1)]
+    for folder in (root, whole):
+        accounts.fold_months(users, events, claps, folder, date(2026, 3, 1))
+    changes = [sorted(map(str, accounts.monthly_changes(users, folder).collect())) for folder in (root, whole)]
+    assert changes[0] == changes[1] and len(changes[0]) == 3
