@@ -1,13 +1,15 @@
-"""Corpus queries over a folder of Parquet tables: documents, pages, benchmark and labels."""
+"""Corpus queries over a folder of Parquet tables: documents, pages, benchmark, labels and embeddings."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from homematch.llm import (byte_bpe, decontamination, html_extraction, language_id, lm_scoring, near_duplicates,
-                           quality_rules, substring_dedup, toxicity, url_filter)
+from homematch.llm import (byte_bpe, decontamination, hard_negatives, html_extraction, language_id, lm_scoring,
+                           near_duplicates, nearest_vectors, quality_rules, substring_dedup, target_resampling,
+                           toxicity, url_filter)
 from homematch.session import shared_root, ship_package
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -72,3 +74,27 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a language model learned from nine tenths of them."""
     return lm_scoring.score_texts(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 50th vector, find rows of other labels that are almost as near as its own label's nearest.
+
+    Every seventh vector counts under the next of the ten labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_corpus_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, is_anchor="id % 50 = 0")
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of all documents that most resembles the benchmark's texts."""
+    return target_resampling.resample(read_corpus_table(spark, tables_dir, "documents"),
+                                      read_corpus_table(spark, tables_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the five nearest others of every 50th vector."""
+    rows = read_corpus_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors.nearest_vectors(rows, is_query="id % 50 = 0").withColumnRenamed("id", "vec_id")
