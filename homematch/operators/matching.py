@@ -11,7 +11,7 @@ predicates.  One key per request means each pair appears once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homematch.functions.lookup import PROPERTY_TYPE_LABELS
@@ -20,6 +20,13 @@ from homematch.schemas import FEATURES
 from homematch.session import broadcast_limit_bytes
 from homematch.sources.tables import spread_small_scan
 
+# Prices group by this many dollars for joins; all from the last group on are one.
+PRICE_GROUP = 100_000
+LAST_PRICE_GROUP = 30
+
+# Statistics are kept for each band of this many dollars.
+PRICE_BAND = 10_000
+
 # Fixed bytes per request row in the broadcast side of the candidate join
 # (id, four bounds, row overhead); its text columns are measured, not assumed.
 REQUEST_ROW_BYTES = 96
@@ -47,6 +54,17 @@ def searchable_listings(listings: DataFrame) -> DataFrame:
     return listings.where(cond)
 
 
+def price_group(price: Column) -> Column:
+    """Coarse price group, from 0 to LAST_PRICE_GROUP."""
+    return F.greatest(F.lit(0), F.least(F.lit(LAST_PRICE_GROUP), F.floor(price / PRICE_GROUP))).cast("int")
+
+
+def price_band(price: Column) -> Column:
+    """Even for a whole multiple of PRICE_BAND, odd for the prices between two of them."""
+    beyond = F.pmod(price, F.lit(PRICE_BAND))
+    return (2 * F.floor((price - beyond) / PRICE_BAND) + (beyond > 0).cast("long")).cast("long")
+
+
 def listing_keys(listings: DataFrame) -> DataFrame:
     """One row per (listing, location key kind) for each non-null part."""
     keys = F.array(
@@ -91,36 +109,68 @@ def request_side_size(searchable: DataFrame) -> tuple[int, int]:
     return int(row["rows"]), int(row["text"])
 
 
+def spread_requests(requests: DataFrame, size: tuple[int, int]) -> DataFrame:
+    """The request side of a join with listings, whose measured ``size`` is (rows, text bytes).
+
+    It is broadcast if it fits. Otherwise the price group joins the key, and a request is copied to
+    each group that its price range touches, so that the listings of one large city
+    spread over many tasks. Each listing lies in one group, so each pair still appears once.
+    """
+    open_ranges = requests.where("price_min < price_max AND year_built_min <= year_built_max")
+    rows, text_bytes = size
+    if fits_broadcast(requests.sparkSession, rows, REQUEST_ROW_BYTES, text_bytes):
+        return F.broadcast(open_ranges)
+    groups = F.sequence(price_group(F.col("price_min")), price_group(F.col("price_max")))
+    return open_ranges.select("*", F.explode(groups).alias("price_group"))
+
+
+def location_and_year_fit(rows: DataFrame, requests: DataFrame) -> list[Column]:
+    """Join conditions for all filters but the price; ``requests`` are spread requests.
+
+    A request's own location key stands for its most specific part. So a zip needs no condition of its own.
+    """
+    cond = [
+        rows.type_label == requests.type_label,
+        rows.key_kind == requests.key_kind,
+        rows.key_value == requests.key_value,
+        rows.year_built >= requests.year_built_min,
+        rows.year_built <= requests.year_built_max,
+        requests.n_state.isNull() | (rows.l_state == requests.n_state),
+        requests.n_city.isNull() | (rows.l_city == requests.n_city),
+    ]
+    if "price_group" in requests.columns:
+        cond.append(rows.price_group == requests.price_group)
+    return cond
+
+
+def keyed_listings(listings: DataFrame) -> DataFrame:
+    """Searchable listings, narrow, once for each of their location keys, with their price group and band."""
+    narrow = searchable_listings(listings).select(
+        "id", "property_type", "price", "year_built", "state", "city", "zip", *FEATURES)
+    # No request names a city together with a state key.
+    return listing_keys(spread_small_scan(narrow)).withColumns({
+        "price_group": price_group(F.col("price")), "price_band": price_band(F.col("price")),
+        "l_city": F.when(F.col("key_kind") != "state", F.col("l_city"))})
+
+
 def match_candidates(searchable: DataFrame, listings: DataFrame,
                      size: tuple[int, int] | None = None,
-                     keep_features: bool = True) -> DataFrame:
-    """(request_id, id[, features]) for every listing passing a request's filters.
+                     carried: list[str] | None = None,
+                     listing_columns: list[str] | None = None) -> DataFrame:
+    """(request_id, id, features) for every listing passing a request's filters.
 
     ``searchable`` holds prepared requests with a null validation error.
     ``size`` (rows, text bytes) of the request side, when known, decides
-    whether it is broadcast; it is measured here otherwise.
+    how it is joined; it is measured here otherwise. ``carried`` and
+    ``listing_columns`` name further columns of the request and the listing to keep.
     """
-    rows, text_bytes = size if size is not None else request_side_size(searchable)
-    req = maybe_broadcast(searchable.select(*REQUEST_MATCH_COLUMNS), rows,
-                          REQUEST_ROW_BYTES, text_bytes)
-    narrow = searchable_listings(listings).select(
-        "id", "property_type", "price", "year_built", "state", "city", "zip", *FEATURES)
-    keys = listing_keys(spread_small_scan(narrow))
-    cond = [
-        keys.type_label == req.type_label,
-        keys.key_kind == req.key_kind,
-        keys.key_value == req.key_value,
-        keys.price > req.price_min,
-        keys.price < req.price_max,
-        keys.year_built >= req.year_built_min,
-        keys.year_built <= req.year_built_max,
-        req.n_state.isNull() | (keys.l_state == req.n_state),
-        req.n_city.isNull() | (keys.l_city == req.n_city),
-        req.n_zip.isNull() | (keys.l_zip == req.n_zip),
-    ]
-    joined = keys.join(req, cond, "inner")
-    cols = [req.request_id, keys.id] + ([keys[f] for f in FEATURES] if keep_features else [])
-    return joined.select(*cols)
+    carried, listing_columns = carried or [], listing_columns or []
+    requests = spread_requests(searchable.select(*REQUEST_MATCH_COLUMNS, *carried),
+                               size or request_side_size(searchable))
+    rows = keyed_listings(listings)
+    cond = [*location_and_year_fit(rows, requests), rows.price > requests.price_min, rows.price < requests.price_max]
+    return rows.join(requests, cond, "inner").select(
+        requests.request_id, rows.id, *[rows[f] for f in [*FEATURES, *listing_columns]], *[requests[c] for c in carried])
 
 
 def unmatched_requests(searchable: DataFrame, bounds: DataFrame) -> DataFrame:

@@ -25,36 +25,28 @@ def feature_bounds(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("request_id").agg(*aggs)
 
 
-def _unpivot_features(candidates: DataFrame, needed: dict[str, Column] | None = None) -> DataFrame:
-    """(request_id, feature, value) rows, optionally only where ``needed[f]`` holds."""
-    entries = []
-    for f in FEATURES:
-        keep = needed[f] if needed else F.lit(True)
-        entries.append(F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"),
-                                keep.alias("keep")))
-    rows = candidates.select("request_id", F.explode(F.array(*entries)).alias("_f"))
-    rows = rows.select("request_id", "_f.feature", "_f.value", "_f.keep")
-    if needed:
-        rows = rows.where(F.col("keep"))
-    return rows.drop("keep")
-
+def value_counts(candidates: DataFrame, needed: dict[str, Column] | None = None,
+                 place: list[str] | None = None) -> DataFrame:
+    """Count of candidates holding each distinct value, per request and feature.
 
-def value_counts(candidates: DataFrame, needed: dict[str, Column] | None = None) -> DataFrame:
-    """Count of candidates holding each distinct value, per request and feature."""
-    return (_unpivot_features(candidates, needed)
-            .groupBy("request_id", "feature", "value")
-            .agg(F.count(F.lit(1)).alias("count")))
+    With ``needed``, only features for which ``needed[f]`` holds. ``place`` names columns
+    of the candidates by which the counts are kept apart.
+    """
+    place = place or []
+    entries = F.array_compact(F.array(*[
+        F.when(needed[f] if needed else F.lit(True), F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")))
+        for f in FEATURES]))
+    rows = candidates.select("request_id", *place, F.explode(entries).alias("_f"))
+    return rows.groupBy("request_id", "_f.feature", *place, "_f.value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def value_frequencies(candidates: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per request, feature and distinct value: ``count`` and ``share = count / n``.
+def value_frequencies(candidates: DataFrame) -> DataFrame:
+    """Per request, feature and distinct value: ``count`` and its ``share`` of the candidates.
 
-    ``n`` comes from ``bounds`` (one row per request), so no window has to
-    gather a request's values into one task.
+    The window sees a request's distinct values of one feature, never its candidates.
     """
-    counts = value_counts(candidates).join(bounds.select("request_id", "n"), "request_id")
-    return counts.select("request_id", "feature", "value", "count",
-                         (F.col("count") / F.col("n")).alias("share"))
+    everything = Window.partitionBy("request_id", "feature")
+    return value_counts(candidates).withColumn("share", F.col("count") / F.sum("count").over(everything))
 
 
 def needs_draw(feature: str) -> Column:
@@ -66,16 +58,15 @@ def needs_draw(feature: str) -> Column:
 def draw_values(counts: DataFrame, seed: int) -> DataFrame:
     """One frequency-weighted draw per (request_id, feature) of ``counts``.
 
-    The draw is the inverse CDF at ``u = h mod n``, with ``h`` a seeded hash
-    of (seed, request, feature) and ``n`` the request's candidate count: the
-    smallest value whose running count exceeds ``u``.  Each value is drawn
-    with probability ``count / n`` and the result does not depend on
-    partitioning or on other requests.  Both windows run over the request's
-    distinct values of one feature (already aggregated), never over the
+    A request's candidates are counted off by price band, year and value, and the draw is the
+    value at place ``h mod n``, with ``h`` a seeded hash of (seed, request, feature) and ``n``
+    their number. Each value is drawn with probability ``count / n`` and the result does not
+    depend on partitioning or on other requests. Both windows run over counts, never over the
     candidates themselves, and share one shuffle.
     """
     group = Window.partitionBy("request_id", "feature")
-    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = group.orderBy("price_band", "year_built", "value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(
         "*",
         F.sum("count").over(running).alias("_cum"),

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homematch.operators import matching, ranking, results, scoring
+from homematch.operators import matching, nearest, ranking, results, scoring, summary
 from homematch.operators.requests import prepare_requests
 from homematch.schemas import FEATURES
 from homematch.session import shared_root
@@ -24,30 +24,52 @@ from homematch.session import shared_root
 DEFAULT_K = 10
 DEFAULT_SEED = 42
 
-# Bytes per row of the per-request scoring table (targets, weights, bounds),
-# of the lucky-mode flags (id and three booleans) and of the pivoted draws
-# (id and three doubles): all fixed-width, so counted rows bound their size.
+# With fewer listings, a summary has almost as many cells as there are listings.
+SUMMARIZE_FROM = 1_000_000
+
+# Requests with more candidates than this are answered by searching cells of listings.
+SCORE_ALL = 20_000
+
+TARGETS = [f"target_{f}" for f in FEATURES]
+DISTANCE_COLUMNS = [*TARGETS, *[f"w_{f}" for f in FEATURES], *[f"{f}_range" for f in FEATURES]]
+
+# Bytes per row of the per-request scoring table (targets, weights, bounds)
+# and of the pivoted draws (id and three doubles): all fixed-width, so counted
+# rows bound their size.
 SCORING_ROW_BYTES = 120
-FLAG_ROW_BYTES = 24
 DRAW_ROW_BYTES = 40
 
 
+def shared_summary(listings: DataFrame) -> DataFrame | None:
+    """A summary that many runs over the same listings can share, or null if there are few listings."""
+    if listings.count() < SUMMARIZE_FROM:
+        return None
+    shared_root(listings.sparkSession)
+    return summary.range_summary(matching.keyed_listings(listings)).checkpoint()
+
+
 class SearchRun:
     """All stages of answering ``raw_requests`` against ``listings``.
 
-    ``prepare`` turns the raw rows into prepared requests.
+    ``prepare`` turns the raw rows into prepared requests. A ``range_summary`` made from the same
+    listings before saves making it again.
     """
 
     def __init__(self, raw_requests: DataFrame, listings: DataFrame,
                  k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
                  model_tag: str = results.DEFAULT_MODEL_TAG,
-                 prepare: Callable[[DataFrame], DataFrame] = prepare_requests):
+                 prepare: Callable[[DataFrame], DataFrame] = prepare_requests,
+                 range_summary: DataFrame | None = None, summarize_from: int = SUMMARIZE_FROM,
+                 score_all: int = SCORE_ALL):
         self.raw_requests = raw_requests
         self.listings = listings
         self.k = k
         self.seed = seed
         self.model_tag = model_tag
         self.prepare = prepare
+        self.known_summary = range_summary
+        self.summarize_from = summarize_from
+        self.score_all = score_all
 
     # -- requests -----------------------------------------------------------
     @cached_property
@@ -78,17 +100,33 @@ class SearchRun:
     # -- candidates and their statistics -------------------------------------
     @cached_property
     def candidates(self) -> DataFrame:
-        """(request_id, id, features) for every searchable request.
-
-        Bounds and distances each re-run the broadcast probe of the listings
-        scan instead of keeping the pairs: the probe is cheaper than writing
-        and reading back the largest intermediate of the search.
-        """
+        """(request_id, id, features) for every searchable request."""
         return matching.match_candidates(self.searchable, self.listings, self.searchable_size)
 
+    @cached_property
+    def summarized(self) -> bool:
+        """Whether statistics come from a summary of the listings, not from the candidates themselves."""
+        return self.known_summary is not None or self.listings.count() >= self.summarize_from
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        return matching.keyed_listings(self.listings)
+
+    @cached_property
+    def range_summary(self) -> DataFrame:
+        """Counts and feature ranges of the listings, from which every request's are merged."""
+        if self.known_summary is not None:
+            return self.known_summary
+        shared_root(self.listings.sparkSession)
+        return summary.range_summary(self.keyed).checkpoint()
+
     @cached_property
     def bounds(self) -> DataFrame:
-        return scoring.feature_bounds(self.candidates)
+        """One row for each request with candidates. Most later stages read it, so it is written once."""
+        if not self.summarized:
+            return scoring.feature_bounds(self.candidates).checkpoint()
+        return summary.feature_bounds(
+            self.searchable, self.searchable_size, self.range_summary, self.keyed).checkpoint()
 
     @cached_property
     def small_bounds(self) -> DataFrame:
@@ -97,7 +135,9 @@ class SearchRun:
 
     @cached_property
     def frequencies(self) -> DataFrame:
-        return scoring.value_frequencies(self.candidates, self.small_bounds)
+        if not self.summarized:
+            return scoring.value_frequencies(self.candidates)
+        return summary.value_frequencies(self.searchable, self.searchable_size, self.keyed)
 
     @cached_property
     def ranges(self) -> DataFrame:
@@ -124,54 +164,62 @@ class SearchRun:
     @cached_property
     def draws(self) -> DataFrame:
         """(request_id, feature, value) for each drawn dimension."""
-        lucky = self.lucky.select(
-            *matching.REQUEST_MATCH_COLUMNS,
-            *[scoring.needs_draw(f).alias(f"need_{f}") for f in FEATURES])
-        pairs = matching.match_candidates(lucky, self.listings, self.searchable_size)
-        flags = matching.maybe_broadcast(
-            lucky.select("request_id", *[f"need_{f}" for f in FEATURES]),
-            self.searchable_rows, FLAG_ROW_BYTES)
-        flagged = pairs.join(flags, "request_id")
-        counts = scoring.value_counts(flagged, {f: F.col(f"need_{f}") for f in FEATURES})
-        return scoring.draw_values(counts, self.seed)
+        needed = {f: scoring.needs_draw(f) for f in FEATURES}
+        if not self.summarized:
+            lucky = self.lucky.withColumns({f"need_{f}": need for f, need in needed.items()})
+            found = matching.match_candidates(lucky, self.listings, self.searchable_size,
+                                              carried=[f"need_{f}" for f in FEATURES], listing_columns=summary.PLACE)
+            return scoring.draw_values(scoring.value_counts(
+                found, {f: F.col(f"need_{f}") for f in FEATURES}, summary.PLACE), self.seed).checkpoint()
+        return summary.drawn_values(self.lucky, self.searchable_size, self.range_summary, self.keyed,
+                                    needed, self.seed).checkpoint()
 
     # -- scoring -----------------------------------------------------------------
     @cached_property
     def ok_requests(self) -> DataFrame:
         """Requests that return homes, with targets, weights and feature ranges."""
-        ok = self.errors.where(F.col("error").isNull()).drop("n")
+        ok = self.errors.where(F.col("error").isNull())
         drawn = matching.maybe_broadcast(scoring.pivot_draws(self.draws),
                                          self.searchable_rows, DRAW_ROW_BYTES)
         with_draws = ok.join(drawn, "request_id", "left")
-        ranges = matching.maybe_broadcast(self.ranges, self.searchable_rows, SCORING_ROW_BYTES)
+        ranges = matching.maybe_broadcast(self.ranges.drop("n"), self.searchable_rows, SCORING_ROW_BYTES)
         return scoring.with_targets(with_draws).join(ranges, "request_id")
 
     @cached_property
-    def scoring_table(self) -> DataFrame:
-        cols = ["request_id"]
-        for f in FEATURES:
-            cols += [f"target_{f}", f"w_{f}", f"{f}_min", f"{f}_range"]
-        return self.ok_requests.select(*cols)
+    def scored_requests(self) -> DataFrame:
+        """Requests that return homes, with their filters and all that a distance depends on."""
+        return self.ok_requests.select(*matching.REQUEST_MATCH_COLUMNS, *DISTANCE_COLUMNS, "n")
+
+    def distances_of(self, requests: DataFrame) -> DataFrame:
+        """(request_id, id, targets, distance) of all candidates of some ``scored_requests``."""
+        rows, text_bytes = self.searchable_size
+        found = matching.match_candidates(requests, self.listings, (rows, text_bytes + rows * SCORING_ROW_BYTES),
+                                          carried=DISTANCE_COLUMNS)
+        return found.select("request_id", "id", *TARGETS, scoring.distance_expr().alias("distance"))
 
     @cached_property
     def distances(self) -> DataFrame:
-        """(request_id, id, targets, distance) for requests that return homes."""
-        table = matching.maybe_broadcast(self.scoring_table, self.searchable_rows, SCORING_ROW_BYTES)
-        joined = self.candidates.join(table, "request_id")
-        return joined.select(
-            "request_id", "id", *[f"target_{f}" for f in FEATURES],
-            scoring.distance_expr().alias("distance"))
+        return self.distances_of(self.scored_requests)
 
     @cached_property
     def scaled(self) -> DataFrame:
-        ranges = matching.maybe_broadcast(self.ranges, self.searchable_rows, SCORING_ROW_BYTES)
+        ranges = matching.maybe_broadcast(self.ranges.drop("n"), self.searchable_rows, SCORING_ROW_BYTES)
         return scoring.scale_features(self.candidates, ranges)
 
     # -- ordering ----------------------------------------------------------------
     @cached_property
     def top(self) -> DataFrame:
-        """Kept rows: (request_id, id, targets, distance, rank), rank < k."""
-        return ranking.top_k(self.distances, self.k, self.seed)
+        """Kept rows: (request_id, id, targets, distance, rank), rank < k.
+
+        A request with more than ``score_all`` candidates searches their cells instead of
+        scoring them all. Both ways give the same rows.
+        """
+        crowded = F.col("n") > self.score_all
+        if self.bounds.where(crowded).isEmpty():
+            return ranking.top_k(self.distances, self.k, self.seed)
+        scored = ranking.top_k(self.distances_of(self.scored_requests.where(~crowded)), self.k, self.seed)
+        return scored.unionByName(nearest.nearest_homes(
+            self.scored_requests.where(crowded), self.listings, self.k, self.seed, TARGETS))
 
     @cached_property
     def top_rows_bound(self) -> int:

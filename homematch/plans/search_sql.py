@@ -104,7 +104,7 @@ weighted AS (
 
 _CANDIDATES_CTE = _PREPARED_CTE + """,
 candidates AS (
-  SELECT r.request_id, l.id, l.bedrooms, l.bathrooms, l.sqft
+  SELECT r.request_id, l.id, l.bedrooms, l.bathrooms, l.sqft, l.price, l.year_built
   FROM weighted r JOIN listings l
     ON r.error IS NULL AND l.property_type = r.type_label
    AND l.price > r.price_min AND l.price < r.price_max
@@ -133,29 +133,19 @@ errors AS (
 
 _DRAWS_CTE = _CANDIDATES_CTE + f""",
 lucky_values AS (
-  SELECT c.request_id, 'bedrooms' AS feature, c.bedrooms AS value FROM candidates c
-    JOIN weighted r USING (request_id)
-    WHERE r.submission_type = 1 AND (r.bedrooms IS NULL OR r.bedrooms = 0)
-  UNION ALL
-  SELECT c.request_id, 'bathrooms', c.bathrooms FROM candidates c JOIN weighted r USING (request_id)
-    WHERE r.submission_type = 1 AND (r.bathrooms IS NULL OR r.bathrooms = 0)
-  UNION ALL
-  SELECT c.request_id, 'sqft', c.sqft FROM candidates c JOIN weighted r USING (request_id)
-    WHERE r.submission_type = 1 AND (r.sqft IS NULL OR r.sqft = 0)),
-lucky_counts AS (
-  SELECT request_id, feature, value, count(*) AS cnt FROM lucky_values
-  GROUP BY request_id, feature, value),
-lucky_cdf AS (
-  SELECT *,
-    sum(cnt) OVER (PARTITION BY request_id, feature ORDER BY value
-                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
-    sum(cnt) OVER (PARTITION BY request_id, feature) AS n_all,
+  SELECT r.request_id, f.feature, c.price // 10000 * 2 + (c.price % 10000 > 0)::INT AS price_band, c.year_built,
+    CASE f.feature WHEN 'bedrooms' THEN c.bedrooms WHEN 'bathrooms' THEN c.bathrooms ELSE c.sqft END AS value
+  FROM candidates c JOIN weighted r USING (request_id)
+    CROSS JOIN (VALUES ('bedrooms'), ('bathrooms'), ('sqft')) f(feature)
+  WHERE r.submission_type = 1 AND coalesce(
+    CASE f.feature WHEN 'bedrooms' THEN r.bedrooms WHEN 'bathrooms' THEN r.bathrooms ELSE r.sqft END, 0) = 0),
+lucky_places AS (
+  SELECT request_id, feature, value,
+    row_number() OVER (PARTITION BY request_id, feature ORDER BY price_band, year_built, value) - 1 AS place,
     ('0x' || substr(md5('{SEED}:' || CAST(request_id AS VARCHAR) || ':' || feature), 1, 8))::BIGINT
-      AS h
-  FROM lucky_counts),
-draws AS (
-  SELECT request_id, feature, value FROM lucky_cdf
-  WHERE cum - cnt <= h % n_all AND h % n_all < cum),
+      % count(*) OVER (PARTITION BY request_id, feature) AS drawn
+  FROM lucky_values),
+draws AS (SELECT request_id, feature, value FROM lucky_places WHERE place = drawn),
 scoring AS (
   SELECT e.*, b.bedrooms_min, b.bathrooms_min, b.sqft_min,
     CASE WHEN b.bedrooms_max - b.bedrooms_min = 0 THEN 1.0

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from homematch.operators import filters, ranking, scoring
-from homematch.operators.matching import searchable_listings
+from homematch.operators.matching import price_band, searchable_listings
 from homematch.operators.requests import INVALID_REQUEST, LUCKY_MODE, NO_HOMES, prepare_requests
+from homematch.operators.summary import PLACE
 from homematch.plans.search import DEFAULT_K, DEFAULT_SEED
 from homematch.schemas import FEATURES, LISTING_PAYLOAD, LISTINGS
 from homematch.sources import read_table
@@ -51,7 +52,8 @@ def _targets(candidates: DataFrame, request: Row, seed: int) -> dict[str, float
     targets = {f: request[f] for f in FEATURES}
     open_ones = {f: not targets[f] for f in FEATURES}
     if request.submission_type == LUCKY_MODE and any(open_ones.values()):
-        counts = scoring.value_counts(candidates, {f: F.lit(is_open) for f, is_open in open_ones.items()})
+        placed = candidates.withColumn("price_band", price_band(F.col("price")))
+        counts = scoring.value_counts(placed, {f: F.lit(is_open) for f, is_open in open_ones.items()}, PLACE)
         targets |= {draw.feature: draw.value for draw in scoring.draw_values(counts, seed).collect()}
     return targets
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from homematch.plans import search_log
-from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SearchRun
+from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SearchRun, shared_summary
 from homematch.session import new_work_dir
 from homematch.sources import read_table, read_table_stream
 
@@ -51,13 +51,14 @@ def start_search_stream(spark: SparkSession, tables_dir: str, root: str,
     never duplicates log rows.
     """
     listings = read_table(spark, tables_dir, "listings")
+    known = shared_summary(listings)
     stream = read_table_stream(spark, tables_dir, "search_requests", max_files_per_trigger)
     fresh = stream.dropDuplicates(["request_id"])
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            run = SearchRun(batch, listings, k=k, seed=seed)
+            run = SearchRun(batch, listings, k=k, seed=seed, range_summary=known)
             if run.requests.limit(1).count() > 0:
                 search_log.write_run(search_log.answer_rows(run), root, f"{batch_id:012d}")
         finally:
