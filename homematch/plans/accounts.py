@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+from calendar import timegm
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homematch.operators import accounts as acc
@@ -60,31 +61,37 @@ def read_months(spark: SparkSession, root: str) -> DataFrame:
         F.col("month").cast("date").alias("month"), *SNAPSHOT_COLUMNS)
 
 
-def _month(events: DataFrame, month) -> DataFrame:
-    start = F.lit(month)
-    return events.where((F.col("ts") >= start.cast("timestamp"))
-                        & (F.col("ts") < F.add_months(start, 1).cast("timestamp")))
+def utc_month(ts: str) -> Column:
+    """First day of the UTC month in which ``ts`` lies, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")), "month")
+
+
+def _month(events: DataFrame, month: date) -> DataFrame:
+    """Events of one UTC month; the bounds are instants, which reach the scan."""
+    following = (month.replace(day=28) + timedelta(days=4)).replace(day=1)
+    start, end = (F.timestamp_seconds(F.lit(timegm(day.timetuple()))) for day in (month, following))
+    return events.where((F.col("ts") >= start) & (F.col("ts") < end))
 
 
 def fold_months(users: DataFrame, account_events: DataFrame, clap_events: DataFrame, root: str,
                 today: date | None = None) -> None:
     """Write one users snapshot under ``root`` for each ended month of events after its latest one.
 
-    A month has ended if ``today`` (by default the current date) or an event lies in a
-    later one. Until then it waits for a later run, which finds all of its events.
+    A month has ended if ``today`` (by default the current UTC date) lies in a later one.
+    Until then it waits for a later run, which finds all of its events.
 
     Every snapshot starts from the one before it, the first from ``users``. A month
     is complete once its write is committed, and is never applied or written again.
-    Months are those of the session's time zone.
+    Months are those of UTC.
     """
     spark = users.sparkSession
     latest = read_months(spark, root).agg(F.max("month")).first()[0]
     months = account_events.select("ts").union(clap_events.select("ts")).select(
-        F.trunc("ts", "month").alias("month")).distinct()
+        utc_month("ts").alias("month")).distinct()
     found = sorted(month for (month,) in months.where(F.col("month").isNotNull()).collect())
-    current = (today or spark.range(1).select(F.current_date()).first()[0]).replace(day=1)
+    current = (today or datetime.now(timezone.utc).date()).replace(day=1)
     for month in found:
-        if (latest and month <= latest) or month >= max(current, found[-1]):
+        if (latest and month <= latest) or month >= current:
             continue
         before = users if latest is None else read_months(spark, root).where(F.col("month") == F.lit(latest))
         events = acc.distinct_events(_month(account_events, month))

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homematch.operators import filters, matching, ranking, requests as req_ops, scoring
+from homematch.plans import search_log
 from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SCORING_ROW_BYTES, SearchRun
 from homematch.plans.single_search import answer_request
 from homematch.schemas import FEATURES, LISTING_COLUMNS, LISTING_PAYLOAD
+from homematch.session import new_work_dir
 from homematch.sources import read_table
 
 
@@ -165,14 +167,22 @@ def search_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_run(spark, tables_dir).responses
 
 
-def log_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows a run appends to the searches log."""
-    return search_run(spark, tables_dir).searches_log
+def appended_log(spark: SparkSession, tables_dir: str, log_dir: str | None) -> str:
+    """Search for all requests that ``log_dir`` does not hold yet, append them there, and return the folder."""
+    root = log_dir or new_work_dir(spark, "search-log")
+    search_log.answer_new_requests(read_table(spark, tables_dir, "search_requests"),
+                                   read_table(spark, tables_dir, "listings"), root)
+    return root
 
 
-def log_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows a run appends to the search_results log."""
-    return search_run(spark, tables_dir).search_results_log
+def log_searches(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Append every successful search to the searches log under ``log_dir``, once, and return the log."""
+    return search_log.read_searches(spark, appended_log(spark, tables_dir, log_dir))
+
+
+def log_search_results(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Append the listings each successful search returned to the results log, once, and return the log."""
+    return search_log.read_search_results(spark, appended_log(spark, tables_dir, log_dir))
 
 
 # The literal request of the single-search entry point: single-family homes

@@ -27,17 +27,13 @@ from homematch.operators import engagement
 from homematch.plans.accounts import SNAPSHOT_COLUMNS
 from homematch.session import new_work_dir
 from homematch.sources import read_table, read_table_stream
-from homematch.streaming.runs import latest_per_key, read_batches, write_batch
+from homematch.streaming.runs import COMPACT_EVERY, publish_state, start_stream, state_as_of, write_batch
 
 _STATE_SCHEMA = ("key_kind string, key string, first_registration struct<ts: timestamp, "
                  "event_id: bigint, user_id: bigint>, logins bigint, latest_email string, "
                  "clap_sum bigint, first_clap bigint, clap_posts bigint")
 _KEYS = ["key_kind", "key"]
 
-# Every this many micro-batches the latest state per key is written out whole,
-# so folding the state reads one compacted copy plus at most this many batches.
-COMPACT_EVERY = 16
-
 
 def typed_events(account_events: DataFrame, clap_events: DataFrame) -> DataFrame:
     """Both event tables as one stream of (source, event_id, ts, user_id, kind, ...)."""
@@ -105,19 +101,9 @@ def snapshot_from_state(users: DataFrame, state: DataFrame) -> DataFrame:
                                        F.col("clap_posts")).cast("bigint").alias("claps"))
 
 
-def state_as_of(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+def account_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """The latest aggregate row per key after ``batch_id`` (all batches when None)."""
-    history = read_batches(spark, f"{root}/state", _STATE_SCHEMA)
-    if batch_id is not None:
-        history = history.where(F.col("batch") <= F.lit(batch_id))
-    compacted = read_batches(spark, f"{root}/compacted", _STATE_SCHEMA)
-    if batch_id is not None:
-        compacted = compacted.where(F.col("batch") <= F.lit(batch_id))
-    last = compacted.agg(F.max("batch")).first()[0]
-    if last is not None:
-        base = compacted.where(F.col("batch") == F.lit(last))
-        history = base.unionByName(history.where(F.col("batch") > F.lit(last)))
-    return latest_per_key(history, _KEYS)
+    return state_as_of(spark, root, "state", _STATE_SCHEMA, _KEYS, batch_id)
 
 
 def _affected_users(changed: DataFrame, previous: DataFrame) -> DataFrame:
@@ -161,26 +147,21 @@ def start_account_stream(spark: SparkSession, tables_dir: str, root: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            previous = state_as_of(spark, root, batch_id - 1)
-            write_batch(batch, f"{root}/state", batch_id)
-            state = state_as_of(spark, root, batch_id)
+            previous = account_state(spark, root, batch_id - 1)
+            publish_state(batch, root, "state", _STATE_SCHEMA, _KEYS, batch_id, compact_every)
+            state = account_state(spark, root, batch_id)
             touched = _affected_users(batch, previous)
             write_batch(changed_accounts(users, state, touched), f"{root}/accounts", batch_id)
-            if (batch_id + 1) % compact_every == 0:
-                write_batch(state, f"{root}/compacted", batch_id)
         finally:
             batch.unpersist()
 
-    writer = (aggregates.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", f"{root}/_checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(publish)
+    return start_stream(spark, writer, f"{root}/_checkpoint", available_now)
 
 
 def current_snapshot(spark: SparkSession, users: DataFrame, root: str) -> DataFrame:
     """The users snapshot from the aggregates published so far."""
-    return snapshot_from_state(users, state_as_of(spark, root))
+    return snapshot_from_state(users, account_state(spark, root))
 
 
 def stream_account_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from homematch.operators import engagement
 from homematch.session import new_work_dir
 from homematch.sources import read_table, read_table_stream
-from homematch.streaming.runs import latest_per_key, read_batches, write_batch
+from homematch.streaming.runs import publish_state, read_batches, start_stream, state_as_of, write_batch
 
 _USER_AGG_SCHEMA = ("user_id bigint, clap_sum bigint, first_clap bigint, clap_posts bigint, "
                     "claps bigint")
@@ -42,19 +42,15 @@ def start_user_claps_stream(spark: SparkSession, tables_dir: str, root: str,
             engagement.counter_after_claps(F.col("stored_claps"), F.col("clap_sum"),
                                            F.col("first_clap"), F.col("clap_posts"))
             .cast("bigint").alias("claps"))
-        write_batch(known, f"{root}/counters", batch_id)
+        publish_state(known, root, "counters", _USER_AGG_SCHEMA, ["user_id"], batch_id)
 
-    writer = (aggregates.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", f"{root}/_checkpoint_counters"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(publish)
+    return start_stream(spark, writer, f"{root}/_checkpoint_counters", available_now)
 
 
 def current_user_claps(spark: SparkSession, users: DataFrame, root: str) -> DataFrame:
     """(user_id, claps) for every users row, from the counters published so far."""
-    published = latest_per_key(read_batches(spark, f"{root}/counters", _USER_AGG_SCHEMA),
-                               ["user_id"]).drop("claps")
+    published = state_as_of(spark, root, "counters", _USER_AGG_SCHEMA, ["user_id"]).drop("claps")
     return engagement.apply_claps(users.select("user_id", "claps"), published)
 
 
@@ -77,11 +73,8 @@ def start_total_claps_stream(spark: SparkSession, tables_dir: str, root: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/total", batch_id)
 
-    writer = (total.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", f"{root}/_checkpoint_total"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    writer = total.writeStream.outputMode("update").foreachBatch(publish)
+    return start_stream(spark, writer, f"{root}/_checkpoint_total", available_now)
 
 
 def current_total_claps(spark: SparkSession, root: str) -> DataFrame:

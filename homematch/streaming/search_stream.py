@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from homematch.plans import search_log
 from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SearchRun, shared_summary
 from homematch.session import new_work_dir
 from homematch.sources import read_table, read_table_stream
+from homematch.streaming.runs import start_stream
 
 
 def answer_search_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -21,20 +20,11 @@ def answer_search_requests(spark: SparkSession, tables_dir: str, output_dir: str
     n_results, model) for every request answered under ``output_dir``.
     """
     root = output_dir or new_work_dir(spark, "search-answers")
-    answer_new_requests(read_table(spark, tables_dir, "search_requests"),
-                        read_table(spark, tables_dir, "listings"), root, k, seed)
+    search_log.answer_new_requests(read_table(spark, tables_dir, "search_requests"),
+                                   read_table(spark, tables_dir, "listings"), root, k, seed)
     return search_log.read_answers(spark, root).select(*search_log.ANSWER_COLUMNS)
 
 
-def answer_new_requests(raw: DataFrame, listings: DataFrame, root: str, k: int = DEFAULT_K,
-                        seed: int = DEFAULT_SEED) -> None:
-    """Answer the requests that ``root`` holds no answer for yet, and commit theirs in one write."""
-    done = search_log.read_answers(raw.sparkSession, root).select("request_id")
-    run = SearchRun(raw.join(done, "request_id", "left_anti"), listings, k=k, seed=seed)
-    if run.requests.limit(1).count() > 0:
-        search_log.write_run(search_log.answer_rows(run), root, f"batch-{uuid.uuid4().hex[:12]}")
-
-
 def start_search_stream(spark: SparkSession, tables_dir: str, root: str,
                         checkpoint: str | None = None, k: int = DEFAULT_K,
                         seed: int = DEFAULT_SEED, max_files_per_trigger: int | None = None,
@@ -56,19 +46,18 @@ def start_search_stream(spark: SparkSession, tables_dir: str, root: str,
     fresh = stream.dropDuplicates(["request_id"])
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stream's own id comes first, as a new checkpoint numbers its batches from 0 again.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = batch.persist()
         try:
             run = SearchRun(batch, listings, k=k, seed=seed, range_summary=known)
             if run.requests.limit(1).count() > 0:
-                search_log.write_run(search_log.answer_rows(run), root, f"{batch_id:012d}")
+                search_log.write_run(search_log.answer_rows(run), root, f"{stream_id}-{batch_id:012d}")
         finally:
             batch.unpersist()
 
-    writer = (fresh.writeStream.foreachBatch(answer_batch)
-              .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(spark, fresh.writeStream.foreachBatch(answer_batch),
+                        checkpoint or f"{root.rstrip('/')}/_checkpoint", available_now)
 
 
 def stream_search_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
