@@ -169,6 +169,13 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int = SIMILARITY
     return compared.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
 
 
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents are not in one group yet. A document without a group is one of its own."""
+    placed = (pairs.join(groups.toDF("a", "component_a"), "a", "left")
+              .join(groups.toDF("b", "component_b"), "b", "left"))
+    return placed.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+
+
 def hub_candidates(pairs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
     """New pairs for documents whose candidates failed but belong to another group.
 
@@ -278,7 +285,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     pairs, crowded = near.where("a < b").select("a", "b"), near.where("a = b").select(F.col("a").alias("doc_id"))
     ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = shingle_sets(docs, ids, text).checkpoint()
-    links = confirmed_links(pairs, sets).checkpoint()
+    # The likeliest pair of each document ties most groups together. Pairs within a group then need no check.
+    likeliest = near.where("a < b").groupBy("b").agg(F.max_by("a", F.struct("agreement", "a")).alias("a"))
+    links = confirmed_links(likeliest, sets).checkpoint()
+    links = links.union(confirmed_links(between_groups(pairs, connected_components(links)), sets)).checkpoint()
     groups = connected_components(links)
     while True:
         tried = hub_candidates(pairs, links, groups).checkpoint()
