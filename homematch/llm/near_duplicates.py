@@ -149,19 +149,22 @@ def _shingle_sets(texts: pa.Array) -> pa.Array:
 _shingle_sets.__annotations__ = {"texts": pa.Array, "return": pa.Array}
 
 
-def shingle_sets(docs: DataFrame, ids: DataFrame, text: str = "text") -> DataFrame:
-    """``doc_id`` and ``shingles`` of the documents whose ids are in ``ids``.
+def only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is in ``ids``. Up to BROADCAST_IDS ids go to the rows; beyond, both are shuffled."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
-    Up to BROADCAST_IDS ids go to the documents; beyond that, both sides are shuffled.
-    """
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("text")).join(
-        wanted, "doc_id", "left_semi").select("doc_id", F.arrow_udf(_shingle_sets, "array<bigint>")("text").alias("shingles"))
+
+def shingle_sets(docs: DataFrame, ids: DataFrame, text: str = "text") -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents whose ids are in ``ids``."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("text"))
+    return only_ids(texts, ids).select("doc_id", F.arrow_udf(_shingle_sets, "array<bigint>")("text").alias("shingles"))
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The pairs (a, b) whose shingle sets share at least ``percent`` of their union."""
-    sized = sets.select("doc_id", "shingles", F.size("shingles").alias("n"))
+    """The pairs (a, b) whose shingle sets share at least ``percent`` of their union. Only their sets are shuffled."""
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sized = only_ids(sets, ids).select("doc_id", "shingles", F.size("shingles").alias("n"))
     compared = (pairs.select("a", "b")
                 .join(sized.toDF("a", "shingles_a", "n_a"), "a")
                 .join(sized.toDF("b", "shingles_b", "n_b"), "b")
@@ -279,8 +282,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     shared_root(docs.sparkSession)
     signed = signatures(docs, text).checkpoint()
     same_set = ["set_hash", "n_shingles"]
-    found = signed.where("n_shingles > 0").groupBy(*same_set).agg(
-        F.min(F.struct("doc_id", "signature")).alias("first"))
+    full = signed.where("n_shingles > 0").groupBy(*same_set)
+    found = full.agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     near = forest_candidates(found.select("first.*")).checkpoint()
     pairs, crowded = near.where("a < b").select("a", "b"), near.where("a = b").select(F.col("a").alias("doc_id"))
     ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -297,9 +300,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
             break
         pairs, links = pairs.union(tried), links.union(more)
         groups = connected_components(links)
-    more = confirmed_links(crowded_candidates(sets.join(crowded, "doc_id", "left_semi"), groups), sets)
+    more = confirmed_links(crowded_candidates(only_ids(sets, crowded), groups), sets)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "first_id")
-    members = found.select(*same_set, F.col("first.doc_id").alias("first_id")).join(groups, "first_id", "left")
+    members = full.agg(F.min("doc_id").alias("first_id")).join(groups, "first_id", "left")
     named = members.select(*same_set, F.coalesce("component", "first_id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", *same_set).join(named, same_set, "left").select(
