@@ -57,13 +57,17 @@ class _Encoder:
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self.token_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_sizes[list(ranks.values())] = list(map(len, ranks))
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
+    def forget(self, newest: set[str], remembered: int) -> None:
+        """Drop the ``newest`` chunks again, so that the first ``remembered``, which are the commonest, stay."""
+        for chunk in newest:
+            del self.known[chunk]
+        self.starts = self.starts[: remembered + 1]
+        self.ids = self.ids[: self.starts[-1]]
+
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks many at a time where they can stand side by side, else one at a time."""
         joined = [c for c in chunks if c[0] in " \n" and not c[-1].isspace()]
@@ -83,14 +87,15 @@ class _Encoder:
         """All token ids of the texts end to end, and how many each text has."""
         parts = [_CHUNKS.findall(text or "") for text in texts]
         flat = [chunk for part in parts for chunk in part]
-        if len(self.known) > MEMO_CHUNKS:
-            self.forget()
-        if missing := set(flat).difference(self.known):
+        remembered, missing = len(self.known), set(flat).difference(self.known)
+        if missing:
             self.learn(missing)
         at = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         sizes = self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        if len(self.known) > MEMO_CHUNKS:
+            self.forget(missing, remembered)
         rows = np.cumsum([0, *map(len, parts)])
         return ids, np.diff(ends[rows])
 
