@@ -12,7 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homematch.operators import filters, matching, ranking, requests as req_ops, scoring
+from homematch.operators import adjustments, filters, matching, ranking, requests as req_ops, scoring
 from homematch.plans import search_log
 from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SCORING_ROW_BYTES, SearchRun
 from homematch.plans.single_search import answer_request
@@ -251,3 +251,10 @@ def draw_outcomes(run: SearchRun) -> DataFrame:
 def hidden_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings that searches miss because of how they are stored, with the fields to mend."""
     return matching.hidden_listings(read_table(spark, tables_dir, "listings"))
+
+
+def suggest_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every search that found no homes, each single filter change that would find some."""
+    run = search_run(spark, tables_dir)
+    unmatched = run.searchable.join(run.unmatched.select("request_id"), "request_id", "left_semi")
+    return adjustments.suggest_adjustments(unmatched, run.searchable_size, run.listings)

@@ -471,3 +471,33 @@ SELECT s.u_id, s.s_id, s.time_stamp AS searched_at, CAST(k.rank AS INTEGER) AS r
 FROM kept k JOIN searches s ON s.s_id = k.request_id JOIN listings l ON l.id = k.id
 WHERE NOT EXISTS (SELECT * FROM search_results r WHERE r.s_id = s.s_id AND r.h_id = k.id)
 """
+
+SINGLE_FILTER_CHANGES_SQL = f"""
+WITH {_CANDIDATES_CTE},
+changes(adjustment) AS (VALUES ('price_min'), ('price_max'), ('year_built_min'), ('year_built_max'),
+  ('property_type'), ('state'), ('city'), ('zip')),
+open_requests AS (
+  SELECT r.*, a.adjustment,
+    (n_state IS NOT NULL)::INT + (n_city IS NOT NULL)::INT + (n_zip IS NOT NULL)::INT AS parts,
+    CASE a.adjustment WHEN 'state' THEN n_state WHEN 'city' THEN n_city WHEN 'zip' THEN n_zip END AS part
+  FROM weighted r CROSS JOIN changes a
+  WHERE r.error IS NULL AND r.request_id NOT IN (SELECT request_id FROM bounds))
+SELECT r.request_id, r.adjustment, count(*) AS homes,
+  CASE r.adjustment WHEN 'price_min' THEN max(l.price) WHEN 'price_max' THEN min(l.price)
+    WHEN 'year_built_min' THEN max(l.year_built) WHEN 'year_built_max' THEN min(l.year_built) END::BIGINT AS nearest
+FROM open_requests r JOIN listings l
+  ON l.price IS NOT NULL AND l.year_built IS NOT NULL
+ AND (r.adjustment = 'price_min' OR l.price > r.price_min)
+ AND (r.adjustment = 'price_max' OR l.price < r.price_max)
+ AND (r.adjustment = 'year_built_min' OR l.year_built >= r.year_built_min)
+ AND (r.adjustment = 'year_built_max' OR l.year_built <= r.year_built_max)
+ AND (l.property_type = r.type_label OR r.adjustment = 'property_type' AND l.property_type IN (
+   'Single Family Residential', 'Multi-Family (2-4 Unit)', 'Multi-Family (5+ Unit)', 'Townhouse',
+   'Condo/Co-op', 'Mobile/Manufactured Home'))
+ AND (r.adjustment = 'state' OR r.n_state IS NULL OR l.state = r.n_state)
+ AND (r.adjustment = 'city' OR r.n_city IS NULL OR l.city = r.n_city)
+ AND (r.adjustment = 'zip' OR r.n_zip IS NULL OR l.zip = r.n_zip)
+ AND NOT isnan(l.bedrooms) AND NOT isnan(l.bathrooms) AND NOT isnan(l.sqft)
+WHERE r.adjustment NOT IN ('state', 'city', 'zip') OR (r.part IS NOT NULL AND r.parts > 1)
+GROUP BY r.request_id, r.adjustment
+"""
