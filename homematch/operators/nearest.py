@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homematch.operators import ranking
-from homematch.operators.matching import keyed_listings, location_and_year_fit, price_group
+from homematch.operators.matching import keyed_listings, price_group
 from homematch.operators.scoring import distance_expr
 from homematch.schemas import FEATURES
 
