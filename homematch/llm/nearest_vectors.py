@@ -13,7 +13,6 @@ fitted on: the fewest that find the wanted share of the sample's true neighbours
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
