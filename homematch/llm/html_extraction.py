@@ -5,7 +5,8 @@ article text (menus, adverts, forms and the like) leave an empty line. The text
 lengths summed over a sliding window of lines then rise from zero where an area of
 text begins (the surge) and fall back to zero where it ends (the dive). The
 heaviest area is the main text, and every line between its surge and dive is kept.
-An article or main element is one area, whatever was removed inside it.
+An article or main element is one area, whatever was removed inside it; a page with
+several of them keeps them all.
 """
 
 from __future__ import annotations
@@ -23,14 +24,18 @@ _TAG = re.compile(r"""(?s)<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^
                   r"""((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z))""")
 _NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 _RAW = {name: re.compile(rf"(?i)</{name}\b[^>]*(?:>|\Z)") for name in ("script", "style", "textarea", "title")}
-_NEVER_TEXT = {"nav", "header", "footer", "aside", "form", "noscript", "template", "iframe", "svg", "button",
-               "select", "object", "dialog", "menu"}
+_HIDDEN = {"noscript", "template", "iframe", "svg", "button", "select", "object", "dialog", "menu"}
+_AROUND_TEXT = {"nav", "header", "footer", "aside"}
 _NEVER_TEXT_NAMES = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "sidebar", "menu", "nav", "navbar",
                      "navigation", "breadcrumb", "breadcrumbs", "header", "masthead", "footer", "cookie", "cookies",
                      "consent", "notice", "banner", "popup", "modal", "newsletter", "subscribe", "share", "social",
                      "related", "comment", "comments", "complementary", "contentinfo"}
-_COMMENT_NAMES = {"comment", "comments"}
-_COMMENTS = re.compile(r"(?:^|[\s\"'])comments?(?![a-z])")
+# What names inside an article may add to one of those above.
+_BOX_NAMES = {"area", "articles", "bar", "block", "box", "buttons", "container", "form", "icons", "links", "list",
+              "posts", "section", "signup", "slot", "stories", "unit", "widget", "wrapper", ""}
+_COMMENTS = re.compile(r"comments?(?![a-z])")
+# Names that tell what a page or article has or allows, not what the element is.
+_STATE = re.compile(r"(?:no|has|with|without)[-_]|.*[-_](?:open|opened|closed|enabled|disabled|allowed|on|off)$")
 _ARTICLE = {"article", "main"}
 _NO_CONTENT = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -39,26 +44,39 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 _SPACE = {"br", "td", "th"}
 
 
-def _unwanted(name: str, attributes: str) -> int:
-    """Whether an opening tag begins an element without article text: 2 if surely, 1 if its names suggest it."""
-    if name in _NEVER_TEXT:
-        return 2
+# Why an element is removed: it never holds article text, its tag surrounds articles, or it only seems to hold none.
+_NEVER, _AROUND, _SEEMS = 1, 2, 3
+
+
+def _unwanted(name: str, attributes: str, in_article: bool) -> int:
+    """The reason to remove the element that an opening tag begins, or 0."""
+    if name in _HIDDEN:
+        return _NEVER
+    if name in _AROUND_TEXT:
+        return _AROUND
+    if name == "form":
+        return _NEVER if in_article else _SEEMS
     if name in _NO_CONTENT or name in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6") or not attributes:
         return 0
-    names = [m[1].lower() for m in _NAMES.finditer(attributes)]
-    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
-    if not words & (_COMMENT_NAMES if name in _ARTICLE else _NEVER_TEXT_NAMES):
+    names = [n for m in _NAMES.finditer(attributes) for n in m[1].strip("\"'").lower().split() if not _STATE.match(n)]
+    if any(map(_COMMENTS.match, names)):
+        return _NEVER
+    if name in _ARTICLE:
         return 0
-    return 2 if any(map(_COMMENTS.search, names)) else 1
+    for words in (set(re.split(r"[^a-z]+", n)) for n in names):
+        if words & _NEVER_TEXT_NAMES and (not in_article or words <= _NEVER_TEXT_NAMES | _BOX_NAMES):
+            return _SEEMS
+    return 0
 
 
 def _wrappers(page: str) -> set[int]:
-    """Where elements begin whose names suggest no article text, but that hold most of it.
+    """Where elements begin that look unwanted, but hold most of the text.
 
-    That is most of the text in articles, or of all text outside links if there is no article.
+    That is most of the text in articles, or of all text outside links if there is no
+    article. A menu, header, footer or sidebar counts only if it is never closed.
     """
-    opened: dict[str, list[tuple[int, int, int]]] = {}
-    held: list[tuple[int, int, int]] = []
+    opened: dict[str, list[tuple[int, int, int, int]]] = {}
+    held: list[tuple[int, int, int, int]] = []
     at = plain = inside = articles = depth = 0
     skipped, link = "", False
     while found := _TAG.search(page, at):
@@ -80,26 +98,28 @@ def _wrappers(page: str) -> set[int]:
             if not depth:
                 skipped = ""
             continue
-        unwanted = 0 if closes else _unwanted(name, found[3])
-        if unwanted == 2:
+        reason = 0 if closes else _unwanted(name, found[3], articles > 0)
+        if reason == _NEVER:
             skipped, depth = name, 1
             continue
         if name == "a":
             link = not closes
         if closes and opened.get(name):
-            start, plain_before, inside_before = opened[name].pop()
-            if start >= 0:
-                held.append((start, plain - plain_before, inside - inside_before))
+            start, why, plain_before, inside_before = opened[name].pop()
+            if why == _AROUND:
+                plain, inside = plain_before, inside_before
+            elif why:
+                held.append((start, why, plain - plain_before, inside - inside_before))
         elif not closes and name not in _NO_CONTENT:
-            opened.setdefault(name, []).append((found.start() if unwanted else -1, plain, inside))
+            opened.setdefault(name, []).append((found.start(), reason, plain, inside))
         if name in _ARTICLE:
             articles = max(0, articles + (-1 if closes else 1))
     if not skipped:
         size = len(page[at:].strip())
         plain += 0 if link else size
         inside += size if articles else 0
-    held += [(start, plain - p, inside - i) for left in opened.values() for start, p, i in left if start >= 0]
-    return {start for start, p, i in held if (2 * i > inside if inside else 2 * p > plain)}
+    held += [(start, why, plain - p, inside - i) for left in opened.values() for start, why, p, i in left if why]
+    return {start for start, why, p, i in held if (2 * i > inside if inside else why == _SEEMS and 2 * p > plain)}
 
 
 def page_lines(page: str) -> list[tuple[str, int, int]]:
@@ -138,7 +158,7 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
                 depth += -1 if closes else 1
             if not depth:
                 skipped = ""
-        elif not closes and _unwanted(name, found[3]) and found.start() not in wrappers:
+        elif not closes and _unwanted(name, found[3], articles > 0) and found.start() not in wrappers:
             end_block()
             if lines and lines[-1][0]:
                 lines.append(("", 0, 0))
@@ -163,7 +183,7 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
 
 
 def main_text(page: str) -> str:
-    """The lines between the surge and the dive of the heaviest area, an article's before others."""
+    """The lines between the surge and the dive of every article, or of the heaviest area if there is no article."""
     lines = page_lines(page)
     areas: list[tuple[int, int]] = []
     for i, (_, weight, article) in enumerate(lines):
@@ -173,8 +193,8 @@ def main_text(page: str) -> str:
             areas.append((i, i + 1))
     if not areas:
         return ""
-    start, end = max(areas, key=lambda a: (lines[a[0]][2] > 0, sum(w for _, w, _ in lines[a[0]:a[1]])))
-    return "\n".join(line for line, _, _ in lines[start:end] if line)
+    kept = [a for a in areas if lines[a[0]][2]] or [max(areas, key=lambda a: sum(w for _, w, _ in lines[a[0]:a[1]]))]
+    return "\n".join(line for start, end in kept for line, _, _ in lines[start:end] if line)
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

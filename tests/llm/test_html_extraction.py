@@ -35,6 +35,26 @@ def test_wrappers_are_kept_whatever_their_names():
     assert main_text("<p>Short.</p><div class='comments'><article><p>A long answer.</p></article></div>") == "Short."
 
 
+def test_articles_survive_what_surrounds_them():
+    article = "<article><h1>Title</h1><p>A long enough text.</p></article>"
+    text = "Title\nA long enough text."
+    assert main_text(f"<form action='x'>{PAGE % article}</form>") == text
+    assert main_text("<form><div><p>A page in one form.</p></div></form><footer>Us</footer>") == "A page in one form."
+    assert main_text(PAGE % article.replace("<article", "<article class='post comments-open'")) == text
+    assert main_text(f"<div class='comments-open'>{PAGE % article}</div>") == text
+    assert main_text(f"<nav><a href='/'>Home</a>{article}<footer>Us</footer>") == text
+    assert main_text(f"<nav><a href='/'>Home</a>{article}<nav><a href='/'>Up</a></nav>") == text
+    assert main_text(PAGE % (article + "<div>Between</div>" * 4 + "<article><p>Second.</p></article>")) == text + "\nSecond."
+    assert main_text("<aside><article>A teaser for another page</article></aside><p>Text.</p>") == "Text."
+
+
+def test_names_inside_an_article_must_match_whole():
+    page = PAGE % ("<article><p>One.</p><div class='related-work'>Two.</div><div class='related-posts'>More</div>"
+                   "<div class='ad-slot-3'>Buy</div><section id='comments-area'>First!</section><form>Mail</form></article>")
+    assert main_text(page) == "One.\nTwo."
+    assert main_text("<article><p>One.</p></article><article class='comment odd'><p>A long answer.</p></article>") == "One."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<p>cut &am", "<nav>open", "<article><p>x<script>y", "<a title='\"", "<<>>",
              "<article>" + "<p>word</p>" * 20_000]
