@@ -1,3 +1,5 @@
+from itertools import combinations
+
 from made_texts import changed, prose
 
 from homematch.llm import decontamination
@@ -19,3 +21,23 @@ def test_exact_and_altered_passages_are_found(spark, documents):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 6, 7, 8]
     assert decontamination.contaminated(documents([]), benchmark).count() == 0
     assert decontamination.contaminated(documents(rows), benchmark.limit(0)).count() == 0
+
+
+def test_every_accepted_change_is_found(spark, documents):
+    """Tries all ways to change words of items of 5 to 13 words, up to one change more than accepted."""
+    accepted = {5: 0, 6: 0, 7: 0, 8: 0, 9: 1, 10: 1, 11: 2, 12: 2, 13: 3}
+    items = {n: " ".join(f"i{n}x{k}" for k in range(n)) for n in accepted}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    cases = [(n, places) for n, most in accepted.items() for k in range(most + 2) for places in combinations(range(n), k)]
+    rows = [(i, f"before it {changed(items[n], places)} after it") for i, (n, places) in enumerate(cases)]
+    found = {(r.doc_id, r.item_id, r.n_equal) for r in decontamination.contaminated(documents(rows), benchmark).collect()}
+    assert found == {(i, n, n - len(places)) for i, (n, places) in enumerate(cases) if len(places) <= accepted[n]}
+
+
+def test_very_long_texts_and_clashing_columns(spark):
+    item = prose(1, 20, 5000)
+    docs = spark.createDataFrame([(1, f"{prose(2, 200_000, 5000)} {item}", 7, 7), (2, prose(3, 50), 7, 7)],
+                                 "doc_id bigint, text string, item_id int, seed int")
+    benchmark = spark.createDataFrame([(0, item, "x")], "item_id bigint, text string, doc_id string")
+    assert [r.first_word for r in decontamination.contaminated(docs, benchmark).collect()] == [200_000]
+    assert [tuple(r)[2:] for r in decontamination.without_benchmark(docs, benchmark).collect()] == [(7, 7)]
