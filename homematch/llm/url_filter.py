@@ -2,8 +2,8 @@
 
 A URL is expanded into every (host suffix, path prefix) expression that a rule
 could have. Expressions and rules meet in an equi-join on the first four bytes of
-their SHA-256 digests; the full digest then confirms the match, and the longest
-rule wins.
+their SHA-256 digests. Among the few rules that share such a prefix, the full digest
+then picks the one that matches, and the longest matching rule wins.
 """
 
 from __future__ import annotations
@@ -41,20 +41,23 @@ def _digest(host, path):
 
 
 def prepare_rules(rules: DataFrame) -> DataFrame:
-    """One row per distinct (host, path) with its digest; where actions disagree, block wins."""
-    return (rules.groupBy(F.lower("host").alias("rule_host"), F.col("path").alias("rule_path"))
+    """A row per digest prefix with its rules; where actions for one host and path disagree, block wins.
+
+    Digests spread evenly, so a prefix of four bytes holds one rule, seldom more,
+    for each four billion rules.
+    """
+    return (rules.groupBy(F.translate("host", _UPPER, _UPPER.lower()).alias("_host"), F.col("path").alias("_path"))
             .agg(F.max("action").alias("action"))
-            .select(
-                "action",
-                F.concat("rule_host", "rule_path").alias("rule"),
-                _digest(F.col("rule_host"), F.col("rule_path")).alias("rule_digest"))
-            .withColumn("rule_prefix", F.substring("rule_digest", 1, 4)))
+            .select("action", F.concat("_host", "_path").alias("rule"), _digest(F.col("_host"), F.col("_path")).alias("digest"))
+            .groupBy(F.substring("digest", 1, 4).alias("rule_prefix"))
+            .agg(F.collect_list(F.struct("digest", "rule", "action")).alias("rules")))
 
 
-def _small(rules: DataFrame) -> bool:
+def _small(prepared: DataFrame) -> bool:
     """Whether the prepared rules, by their measured text and fixed fields, fit a broadcast."""
-    size = rules.agg(F.coalesce(F.sum(F.octet_length("rule") + RULE_BYTES), F.lit(0))).first()[0]
-    return size <= broadcast_limit_bytes(rules.sparkSession)
+    texts = F.aggregate("rules", F.lit(0).cast("bigint"), lambda n, r: n + F.octet_length(r["rule"]) + RULE_BYTES)
+    size = prepared.agg(F.coalesce(F.sum(texts), F.lit(0))).first()[0]
+    return size <= broadcast_limit_bytes(prepared.sparkSession)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", key: str = "page_id",
@@ -79,9 +82,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", key:
                                        F.substring("path", F.lit(1), F.col("_length")))))
     prepared = prepare_rules(rules)
     known = F.broadcast(prepared) if _small(prepared) else prepared
-    same = (F.substring("_digest", 1, 4) == F.col("rule_prefix")) & (F.col("_digest") == F.col("rule_digest"))
     longest = F.struct(F.length("rule"), F.length("rule") - F.col("_length"))
-    fitting = (expressions.join(known, same)
+    fitting = (expressions.join(known, F.substring("_digest", 1, 4) == F.col("rule_prefix"))
+               .select("host", "path", "_length", F.inline(F.filter("rules", lambda r: r["digest"] == F.col("_digest"))))
                .groupBy("host", "path")
                .agg(F.max_by(F.struct("rule", "action"), longest).alias("_best")))
     return urls.join(fitting, ["host", "path"], "left").select(
