@@ -165,9 +165,14 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 
 
 def document_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document: its toxicity, learned from the labels of three quarters of the documents."""
-    learned = labels.where(fold(4) != 2).select("doc_id", "toxic")
-    model = train(docs.select("doc_id", "text").join(learned, "doc_id"))
+    """Per document: its toxicity, learned from the labels of three quarters of the documents.
+
+    Labels are sampled before their texts are fetched, so at most about
+    TRAINING_DOCUMENTS short rows are broadcast and no text but theirs is moved.
+    """
+    shared_root(docs.sparkSession)
+    learned = bounded_sample(labels.where((fold(4) != 2) & F.col("toxic").isNotNull()), TRAINING_DOCUMENTS)
+    model = train(docs.select("doc_id", "text").join(F.broadcast(learned.select("doc_id", "toxic")), "doc_id").checkpoint())
     return score(docs.select("doc_id", "text"), model).select(
         "doc_id", (fold(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))
