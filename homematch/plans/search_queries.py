@@ -12,7 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homematch.operators import adjustments, filters, matching, ranking, requests as req_ops, scoring
+from homematch.operators import adjustments, filters, matching, prices, ranking, requests as req_ops, scoring
 from homematch.plans import search_log
 from homematch.plans.search import DEFAULT_K, DEFAULT_SEED, SCORING_ROW_BYTES, SearchRun
 from homematch.plans.single_search import answer_request
@@ -258,3 +258,8 @@ def suggest_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = search_run(spark, tables_dir)
     unmatched = run.searchable.join(run.unmatched.select("request_id"), "request_id", "left_semi")
     return adjustments.suggest_adjustments(unmatched, run.searchable_size, run.listings)
+
+
+def estimate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every listed home should cost by the other listings, so that bargains and wrong prices stand out."""
+    return prices.estimate_prices(read_table(spark, tables_dir, "listings"))
