@@ -45,7 +45,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ship_package(spark)
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks, release=True), ranks).select(
         "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
         (F.col("decoded") == text).alias("decodes"))
 

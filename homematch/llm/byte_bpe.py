@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -128,13 +129,16 @@ def _character_starts(texts: pa.Array, sizes: np.ndarray, counts: np.ndarray) ->
     return character[starts] - character[offsets[rows]]
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", offsets: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, text: str = "text", offsets: bool = False,
+           release: bool = False) -> DataFrame:
     """Adds ``token_ids``, the text's ids as an array, without special tokens.
 
     With ``offsets``, also adds ``token_starts``: the character at which each
     token begins. A token that begins inside a character has that character's
     index. A null or empty text has empty arrays. Columns of these names are
-    replaced; all others stay.
+    replaced; all others stay. Python workers outlive their tasks and keep the encoder
+    with its remembered chunks for the next one; with ``release``, each task frees them
+    at its end, which leaves the memory to other jobs of the session but costs time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     kind = "struct<ids: array<int>, starts: array<int>>" if offsets else "array<int>"
@@ -152,8 +156,15 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", offsets: bool = Fa
             return pa.concat_arrays(parts)
         return pa.StructArray.from_arrays([pa.concat_arrays(parts), pa.concat_arrays(starts)], ["ids", "starts"])
 
+    def encoded_and_released(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            yield from map(encoded, batches)
+        finally:
+            _encoder.cache_clear()
+
     encoded.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    found = F.arrow_udf(encoded, kind)(F.col(text).cast("string"))
+    encoded_and_released.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    found = F.arrow_udf(encoded_and_released if release else encoded, kind)(F.col(text).cast("string"))
     if not offsets:
         return docs.withColumn("token_ids", found)
     return docs.withColumn("token_ids", found).withColumns(
