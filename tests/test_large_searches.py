@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +83,20 @@ def test_cells_beyond_the_last_home_stay_closed(spark, monkeypatch):
     assert sorted(cells.top.select(*columns).collect()) == sorted(plain.top.select(*columns).collect())
     assert plain.distances.count() == 16_000
     assert sum(df.count() for df in opened) < 16_000 / 5
+
+
+def test_a_search_scores_few_of_the_homes_in_a_piece():
+    made = random.Random(5)
+    homes = nearest.Homes(pd.DataFrame([
+        (i, made.randrange(20_000, 900_000), made.randrange(1950, 2020), made.randrange(1, 7) + 0.0,
+         made.randrange(2, 8) / 2, made.randrange(500, 4000) + 0.0) for i in range(50_000)],
+        columns=["id", "price", "year_built", "bedrooms", "bathrooms", "sqft"]))
+    for weights in [(1, 1, 1), (0, 1, 1), (0, 0, 1)]:
+        request = SimpleNamespace(
+            request_id=9, price_min=100_000, price_max=600_000, year_built_min=1960, year_built_max=2010,
+            target_bedrooms=3.0, target_bathrooms=2.0, target_sqft=1500.0, bedrooms_range=5.0, bathrooms_range=3.0,
+            sqft_range=3500.0, **dict(zip(["w_bedrooms", "w_bathrooms", "w_sqft"], weights)))
+        start, end = homes.within(request, 10)
+        assert np.maximum(end - start, 0).sum() < 1000
+        at, distance = homes.scored(request, homes.start, homes.end)
+        assert np.array_equal(np.sort(distance)[:10], homes.nearest(request, 10, 42)[1])
