@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from builders import listing, listings_df, request_body, requests_df
 from homematch.operators import matching, nearest
+from homematch.plans import search_queries
 from homematch.plans.search import SearchRun
 from homematch.sources import read_table
 
@@ -100,3 +101,10 @@ def test_a_search_scores_few_of_the_homes_in_a_piece():
         assert np.maximum(end - start, 0).sum() < 1000
         at, distance = homes.scored(request, homes.start, homes.end)
         assert np.array_equal(np.sort(distance)[:10], homes.nearest(request, 10, 42)[1])
+
+
+def test_exact_matches_are_joined_without_pairing_all_candidates(runs):
+    plain, summarized = runs
+    expected = sorted(search_queries.draw_outcomes(plain).collect())
+    assert sorted(search_queries.draw_outcomes(summarized).collect()) == expected and expected
+    assert "candidates" not in vars(summarized)
