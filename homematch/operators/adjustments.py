@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homematch.functions.lookup import PROPERTY_TYPE_LABELS
-from homematch.operators.matching import REQUEST_MATCH_COLUMNS, match_candidates
+from homematch.operators.matching import REQUEST_MATCH_COLUMNS, keyed_listings, match_candidates
+from homematch.operators.summary import CELL, merged_cells
 
 LOWEST, HIGHEST = -(1 << 31), (1 << 31) - 1
 # The value each bound takes when it is lifted; every stored price and year lies between them.
@@ -35,15 +36,27 @@ def relaxed_requests(requests: DataFrame) -> DataFrame:
     return requests.select(F.explode(F.array(*variants)).alias("v")).select("v.*").where("key_kind IS NOT NULL")
 
 
-def suggest_adjustments(unmatched: DataFrame, size: tuple[int, int], listings: DataFrame) -> DataFrame:
+def suggest_adjustments(unmatched: DataFrame, size: tuple[int, int], listings: DataFrame,
+                        summarized: bool = False) -> DataFrame:
     """Per request and adjustment that alone finds homes: how many, and the ``nearest`` value of a lifted bound.
 
     ``unmatched`` are prepared requests without candidates, and ``size`` bounds their rows and text bytes.
+    If ``summarized``, the homes are counted in a summary of the listings instead of one by one.
     """
-    found = match_candidates(relaxed_requests(unmatched), listings, (MOST_VARIANTS * size[0], MOST_VARIANTS * size[1]),
-                             carried=["adjustment"], listing_columns=["price", "year_built"])
+    relaxed, size = relaxed_requests(unmatched), (MOST_VARIANTS * size[0], MOST_VARIANTS * size[1])
+    one = {"n": F.lit(1).cast("long"), "lowest": F.col("price"), "highest": F.col("price")}
+    if summarized:
+        keyed = keyed_listings(listings)
+        cells = keyed.groupBy(*CELL).agg(
+            F.count("*").alias("n"), F.min("price").alias("lowest"), F.max("price").alias("highest"))
+        variants = relaxed.withColumn("request_id", F.struct("request_id", "adjustment"))
+        found = merged_cells(variants, size, cells, keyed.withColumns(one)).select(
+            "request_id.*", "year_built", *one)
+    else:
+        found = match_candidates(relaxed, listings, size, carried=["adjustment"],
+                                 listing_columns=["price", "year_built"]).withColumns(one)
     nearest = F.coalesce(*[F.when(F.col("adjustment") == bound, best) for bound, best in {
-        "price_min": F.max("price"), "price_max": F.min("price"),
+        "price_min": F.max("highest"), "price_max": F.min("lowest"),
         "year_built_min": F.max("year_built"), "year_built_max": F.min("year_built")}.items()])
     return found.groupBy("request_id", "adjustment").agg(
-        F.count("*").alias("homes"), nearest.cast("long").alias("nearest"))
+        F.sum("n").alias("homes"), nearest.cast("long").alias("nearest"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import listing, listings_df, request_body, requests_df
-from homematch.operators import matching, nearest
+from homematch.operators import adjustments, matching, nearest
 from homematch.plans import search_queries
 from homematch.plans.search import SearchRun
 from homematch.sources import read_table
@@ -108,3 +108,10 @@ def test_exact_matches_are_joined_without_pairing_all_candidates(runs):
     expected = sorted(search_queries.draw_outcomes(plain).collect())
     assert sorted(search_queries.draw_outcomes(summarized).collect()) == expected and expected
     assert "candidates" not in vars(summarized)
+
+
+def test_adjustments_are_counted_in_the_summary(runs, monkeypatch):
+    plain, summarized = runs
+    expected = sorted(search_queries.adjustments_of(plain).collect(), key=repr)
+    monkeypatch.setattr(adjustments, "match_candidates", None)
+    assert sorted(search_queries.adjustments_of(summarized).collect(), key=repr) == expected and expected
