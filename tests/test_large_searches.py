@@ -34,6 +34,23 @@ def test_summaries_and_cells_give_the_same_rows(runs, stage):
     assert rows[0] == rows[1] and rows[0]
 
 
+@pytest.mark.parametrize("stage", ["bounds"])
+def test_shelves_give_the_same_rows_without_pairing_candidates(spark, runs, medium_tables, stage):
+    raw, listings = (read_table(spark, medium_tables, t) for t in ("search_requests", "listings"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        run = SearchRun(raw, listings, summarize_from=0)
+        found = getattr(run, stage)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plain = getattr(runs[0], stage)
+    rows = [sorted(tuple(v + 0 if isinstance(v, float) else v for v in row) for row in df.select(*plain.columns).collect())
+            for df in (plain, found)]
+    assert rows[0] == rows[1] and rows[0]
+    assert not {"candidates", "range_summary"} & set(vars(run))
+
+
 def big_city(n):
     """Invented listings, nearly all of one type in one city."""
     made = random.Random(4)
