@@ -34,7 +34,7 @@ def test_summaries_and_cells_give_the_same_rows(runs, stage):
     assert rows[0] == rows[1] and rows[0]
 
 
-@pytest.mark.parametrize("stage", ["bounds"])
+@pytest.mark.parametrize("stage", ["bounds", "draws"])
 def test_shelves_give_the_same_rows_without_pairing_candidates(spark, runs, medium_tables, stage):
     raw, listings = (read_table(spark, medium_tables, t) for t in ("search_requests", "listings"))
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
