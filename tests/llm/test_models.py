@@ -28,6 +28,31 @@ def test_word_scores_match_plain_counting(documents):
     assert lm_scoring.score_texts(documents([])).count() == 0
 
 
+def test_scores_use_every_word_pair_of_the_training_texts(documents):
+    # Words that occur once or twice among many, and pairs that occur once.
+    rows = [(i, f"left{i} right{i} left{i} end{i} " + prose(i, 60)) for i in range(400)]
+    rows += [(i + 1000, None if i == 7 else f"left{i} right{i}") for i in range(400)]
+    tokens = {i: WORD.findall((text or "").lower()) + ["\n"] for i, text in rows}
+    trained = [words for i, words in tokens.items() if zlib.crc32(str(i).encode()) % 10]
+    counts = collections.Counter(w for words in trained for w in words)
+    pairs = collections.Counter(p for words in trained for p in zip(["\n", *words], words))
+    total, seen = sum(counts.values()), collections.Counter(counts.values())
+    discount = seen[1] / (seen[1] + 2 * seen[2])
+
+    def chance(before, word):
+        root = (counts[word] - discount if counts[word] else discount * len(counts)) / total
+        reserved = 4 * counts[before] ** 0.8 if counts[before] else 1
+        return (pairs[before, word] + reserved * root) / (counts[before] + reserved)
+
+    for block_bytes in (9_000, 1 << 23):
+        found = lm_scoring.score_texts(documents(rows), block_bytes=block_bytes).collect()
+        assert len(found) == len(rows)
+        for row in found:
+            words = tokens[row.doc_id]
+            expected = sum(math.log10(chance(*p)) for p in zip(["\n", *words], words))
+            assert math.isclose(row.score, expected, rel_tol=1e-9)
+
+
 def test_probabilities_after_each_state_sum_to_one():
     states = np.array([3, 8, lm_scoring.END], np.uint64)
     model = lm_scoring.Automaton(10, 4, 0.5, np.sort(states), np.array([0, 5]), np.array([0.3, 0.2]),
