@@ -27,7 +27,7 @@ from homematch.operators import engagement
 from homematch.plans.accounts import SNAPSHOT_COLUMNS
 from homematch.session import new_work_dir
 from homematch.sources import read_table, read_table_stream
-from homematch.streaming.runs import COMPACT_EVERY, publish_state, start_stream, state_as_of, write_batch
+from homematch.streaming.runs import COMPACT_EVERY, publish_state, read_batches, start_stream, state_as_of, write_batch
 
 _STATE_SCHEMA = ("key_kind string, key string, first_registration struct<ts: timestamp, "
                  "event_id: bigint, user_id: bigint>, logins bigint, latest_email string, "
@@ -145,15 +145,12 @@ def start_account_stream(spark: SparkSession, tables_dir: str, root: str,
     aggregates = keyed_aggregates(events.dropDuplicates(["source", "event_id"]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            previous = account_state(spark, root, batch_id - 1)
-            publish_state(batch, root, "state", _STATE_SCHEMA, _KEYS, batch_id, compact_every)
-            state = account_state(spark, root, batch_id)
-            touched = _affected_users(batch, previous)
-            write_batch(changed_accounts(users, state, touched), f"{root}/accounts", batch_id)
-        finally:
-            batch.unpersist()
+        previous = account_state(spark, root, batch_id - 1)
+        publish_state(batch, root, "state", _STATE_SCHEMA, _KEYS, batch_id, compact_every)
+        state = account_state(spark, root, batch_id)
+        # The rows as written: each further use of ``batch`` would update the streaming state again.
+        changed = read_batches(spark, f"{root}/state", _STATE_SCHEMA).where(F.col("batch") == batch_id).drop("batch")
+        write_batch(changed_accounts(users, state, _affected_users(changed, previous)), f"{root}/accounts", batch_id)
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(publish)
     return start_stream(spark, writer, f"{root}/_checkpoint", available_now)

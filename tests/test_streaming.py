@@ -125,6 +125,24 @@ def test_account_stream_restart_equals_refresh(spark, small_tables, scratch_dir)
           ["user_id", "email", "login_count", "claps"])
 
 
+def test_account_stream_computes_each_batch_once(spark, small_tables, scratch_dir, monkeypatch):
+    computed, aggregates = spark.sparkContext.accumulator(0), account_stream.keyed_aggregates
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def counted_aggregates(events):
+        rows = aggregates(events)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(account_stream, "keyed_aggregates", counted_aggregates)
+    root = os.path.join(scratch_dir, "accounts")
+    account_stream.stream_account_events(spark, small_tables, root)
+    assert computed.value == read_batches(spark, os.path.join(root, "state"), "key string").count() > 0
+
+
 def test_retried_batch_keeps_one_attempt(spark, scratch_dir):
     from homematch.streaming.runs import read_batches, write_batch
     rows = spark.createDataFrame([(1, 10), (2, 20)], "user_id bigint, claps bigint")
