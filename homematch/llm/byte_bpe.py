@@ -1,15 +1,14 @@
 """Byte-level BPE encoding and decoding of text columns.
 
-Each Arrow batch is cut into chunks at spaces and newlines, where the split
-library's byte-level split pattern always starts a new match. Every distinct chunk is encoded once by the
-tokenizers library and remembered, then the batch's token ids are gathered from
-the remembered ones. Memory is bounded by the batch and by ``MEMO_CHUNKS``.
+Texts are cut into chunks at spaces and newlines, where the byte-level split pattern
+always starts a new match. A chunk is known by the hash of its bytes and is encoded by the
+tokenizers library once; then its token ids are gathered from a table of fixed size, so common
+words cost no Python object.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homematch.llm.words import text_bytes, text_offsets, text_slices
+from homematch.llm.words import hash_spans, text_bytes, text_offsets, text_slices
 
-MEMO_CHUNKS = 500_000
+MEMO_BITS = 20  # The memo has a place for each value of a hash's first bits.
+MEMO_CHUNK_BYTES = 64  # Longer chunks hardly ever come again.
 ENCODED_BYTES = 512 << 10  # of text are encoded at once, or one text
+DECODED_IDS = 128 << 10  # are decoded at once, or one text's
 JOINED_CHUNKS = 1_000
-# A new chunk starts at a space or newline that follows a character other than white space.
-_CHUNKS = re.compile(r"(?s).(?:[^ \n]+|(?<!\S)[ \n])*")
+# The UTF-8 bytes, as numbers, of white space beyond ASCII.
+_WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0xD800)) if c.isspace()]
 
 
 def read_ranks(path: str) -> bytes:
@@ -58,47 +59,78 @@ class _Encoder:
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self.token_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_sizes[list(ranks.values())] = list(map(len, ranks))
-        self.known: dict[str, int] = {}
+        self.hashes = np.zeros(1 << MEMO_BITS, np.uint64)
+        self.starts, self.sizes = np.zeros((2, 1 << MEMO_BITS), np.int32)
         self.ids = np.zeros(0, np.int32)
-        self.starts = np.zeros(1, np.int64)
-
-    def forget(self, newest: set[str], remembered: int) -> None:
-        """Drop the ``newest`` chunks again, so that the first ``remembered``, which are the commonest, stay."""
-        for chunk in newest:
-            del self.known[chunk]
-        self.starts = self.starts[: remembered + 1]
-        self.ids = self.ids[: self.starts[-1]]
-
-    def learn(self, chunks: set[str]) -> None:
-        """Encode chunks many at a time where they can stand side by side, else one at a time."""
-        joined = [c for c in chunks if c[0] in " \n" and not c[-1].isspace()]
-        alone = list(chunks.difference(joined))
-        runs = [joined[i: i + JOINED_CHUNKS] for i in range(0, len(joined), JOINED_CHUNKS)]
-        runs += [[c] for c in alone]
-        found = self.tokenizer.encode_batch_fast(list(map("".join, runs)), add_special_tokens=False)
+
+    def tokenized(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks end to end, and how many each has.
+
+        Chunks are encoded many at a time where they can stand side by side, else one at a time.
+        """
+        joins = np.array([c[0] in " \n" and not c[-1].isspace() for c in chunks])
+        order = np.argsort(~joins, kind="stable")
+        ordered, n = [chunks[i] for i in order], int(joins.sum())
+        runs = ["".join(ordered[i: min(i + JOINED_CHUNKS, n)]) for i in range(0, n, JOINED_CHUNKS)] + ordered[n:]
+        found = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, np.int32) for e in found])
-        sizes = np.fromiter((len(c.encode()) for run in runs for c in run), np.int64, len(chunks))
-        token_ends = np.cumsum(self.token_sizes[ids])
-        ends = np.searchsorted(token_ends, np.cumsum(sizes)) + 1
-        self.known.update(zip(joined + alone, range(len(self.known), len(self.known) + len(chunks))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + ends])
-        self.ids = np.concatenate([self.ids, ids])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.fromiter((len(c.encode()) for c in ordered), np.int64, len(chunks))
+        ends = np.searchsorted(np.cumsum(self.token_sizes[ids]), np.cumsum(lengths)) + 1
+        sizes, starts = np.empty((2, len(chunks)), np.int64)
+        sizes[order] = np.diff(ends, prepend=0)
+        starts[order] = ends - sizes[order]
+        return ids[_places(starts, sizes)], sizes
+
+    def remember(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep chunks whose place in the memo is free. The commonest come early, so they stay."""
+        place, new = np.unique(hashes >> np.uint64(64 - MEMO_BITS), return_index=True)
+        free = self.hashes[place] == 0
+        place, new = place[free], new[free]
+        kept = sizes[new]
+        self.hashes[place], self.sizes[place] = hashes[new], kept
+        self.starts[place] = len(self.ids) + np.cumsum(kept) - kept
+        self.ids = np.concatenate([self.ids, ids[_places((np.cumsum(sizes) - sizes)[new], kept)]])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts end to end, and how many each text has."""
-        parts = [_CHUNKS.findall(text or "") for text in texts]
-        flat = [chunk for part in parts for chunk in part]
-        remembered, missing = len(self.known), set(flat).difference(self.known)
-        if missing:
-            self.learn(missing)
-        at = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
-        sizes = self.starts[at + 1] - self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-        if len(self.known) > MEMO_CHUNKS:
-            self.forget(missing, remembered)
-        rows = np.cumsum([0, *map(len, parts)])
-        return ids, np.diff(ends[rows])
+        data, offsets = text_bytes(texts)
+        first = chunk_starts(data, offsets)
+        last = np.append(first[1:], len(data))
+        hashes = hash_spans(data, first, last)
+        place = hashes >> np.uint64(64 - MEMO_BITS)
+        starts, sizes, ids = self.starts[place].astype(np.int64), self.sizes[place].astype(np.int64), self.ids
+        long = last - first > MEMO_CHUNK_BYTES
+        missing = np.flatnonzero((self.hashes[place] != hashes) & ~long)
+        new, at, same = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        # Long chunks are encoded each time, so that no hash has to tell them apart.
+        at, missing = np.append(missing[at], np.flatnonzero(long)), np.append(missing, np.flatnonzero(long))
+        same = np.append(same, np.arange(len(new), len(at)))
+        if len(at):
+            content = data.tobytes()
+            found, held = self.tokenized([content[i:j].decode() for i, j in zip(first[at].tolist(), last[at].tolist())])
+            starts[missing], sizes[missing] = (len(ids) + np.cumsum(held) - held)[same], held[same]
+            ids = np.concatenate([ids, found])
+            self.remember(new, found, held[: len(new)])
+        ends = np.append(0, np.cumsum(sizes))
+        return ids[_places(starts, sizes)], np.diff(ends[np.searchsorted(first, offsets)])
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places from each start on, as many as its size, end to end."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where chunks start: with each text, and at a space or newline after a character other than white space."""
+    starts = np.zeros(len(data), bool)
+    starts[1:] = ((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)
+    wide = np.flatnonzero(starts[1:] & (data[:-1] > 127)) + 1
+    before = [data[np.maximum(wide - k, 0)].astype(np.int64) for k in (1, 2, 3)]
+    two = before[0] + (before[1] << 8)
+    starts[wide[np.isin(two, _WIDE_SPACES) | np.isin(two + (before[2] << 16), _WIDE_SPACES)]] = False
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(starts)
 
 
 @lru_cache(maxsize=2)
@@ -107,12 +139,13 @@ def _encoder(content: bytes) -> _Encoder:
 
 
 @lru_cache(maxsize=2)
-def _token_table(content: bytes) -> list[bytes | None]:
+def _token_table(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens end to end, and by rank where each token starts and its size, -1 for an unused rank."""
     ranks = parse_ranks(content)
-    table: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    return table
+    sizes = np.full(max(ranks.values()) + 1, -1, np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+    held = np.maximum(sizes, 0)
+    return np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8), np.cumsum(held) - held, sizes
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
@@ -147,7 +180,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", offsets: bool = Fa
         parts = [pa.array([], pa.list_(pa.int32()))]
         starts = [pa.array([], pa.list_(pa.int32()))]
         for _, some in text_slices(texts, ENCODED_BYTES):
-            ids, counts = _encoder(shared.value).encode(some.to_pylist())
+            ids, counts = _encoder(shared.value).encode(some)
             parts.append(_lists(ids, counts))
             if offsets:
                 found = _character_starts(some, _encoder(shared.value).token_sizes[ids], counts)
@@ -181,12 +214,19 @@ def decode(tokens: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def decoded(rows: pa.Array) -> pa.Array:
-        table = _token_table(shared.value)
-        ends = text_offsets(rows)
-        out = []
-        for start, end in zip(ends[:-1], ends[1:]):
-            out.append(b"".join(map(table.__getitem__, rows.values[start:end].to_numpy().tolist())))
-        return pa.array(out, pa.binary())
+        data, starts, sizes = _token_table(shared.value)
+        parts = [pa.array([], pa.binary())]
+        for _, some in text_slices(rows, DECODED_IDS):
+            ends = text_offsets(some)
+            found = some.values[ends[0]: ends[-1]].to_numpy()
+            held = sizes[found]
+            if (held < 0).any() or (found < 0).any():
+                raise ValueError("a token id is not among the ranks")
+            upto = np.append(0, np.cumsum(held))[ends - ends[0]].astype(np.int32)
+            content = data[_places(starts[found], held)]
+            parts.append(pa.Array.from_buffers(
+                pa.binary(), len(some), [None, pa.py_buffer(upto), pa.py_buffer(content)]))
+        return pa.concat_arrays(parts)
 
     decoded.__annotations__ = {"rows": pa.Array, "return": pa.Array}
     return tokens.withColumn("decoded", F.arrow_udf(decoded, "binary")(F.col(ids)))

@@ -2,6 +2,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -38,6 +40,29 @@ def test_ids_equal_the_reference_and_decode_to_the_text(spark, documents, ranks,
         assert row.token_starts == reference.decode_with_offsets(row.token_ids)[1]
 
 
+def test_a_full_memo_gives_the_same_ids(monkeypatch, ranks, reference):
+    monkeypatch.setattr(byte_bpe, "MEMO_BITS", 5)
+    encoder, texts = byte_bpe._Encoder(byte_bpe.parse_ranks(ranks)), odd_texts()
+    for _ in range(2):
+        ids, counts = encoder.encode(pa.array(texts))
+        found = np.split(ids, np.cumsum(counts)[:-1])
+        assert [part.tolist() for part in found] == [reference.encode_ordinary(text or "") for text in texts]
+    assert len(encoder.hashes) == 32 and encoder.hashes.all()
+
+
+def test_known_words_are_only_looked_up(monkeypatch, ranks):
+    encoder, texts = byte_bpe._Encoder(byte_bpe.parse_ranks(ranks)), pa.array(["two common words", None, "two words"])
+    first = encoder.encode(texts)
+    monkeypatch.setattr(encoder, "tokenized", None)
+    assert all(map(np.array_equal, encoder.encode(texts), first))
+
+
+def test_an_unknown_id_is_not_decoded(spark, ranks):
+    df = spark.createDataFrame([([1, -1],)], "token_ids array<int>")
+    with pytest.raises(Exception, match="not among the ranks"):
+        byte_bpe.decode(df, ranks).collect()
+
+
 def test_part_of_a_character_decodes(spark, ranks, reference):
     ids = reference.encode_ordinary("🙂")
     assert len(ids) > 1
