@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -132,3 +133,19 @@ def test_adjustments_are_counted_in_the_summary(runs, monkeypatch):
     expected = sorted(search_queries.adjustments_of(plain).collect(), key=repr)
     monkeypatch.setattr(adjustments, "match_candidates", None)
     assert sorted(search_queries.adjustments_of(summarized).collect(), key=repr) == expected and expected
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    run = SearchRun(requests_df(spark, [request_body(price=(0, 900_000), dims=(3, 2, 1500))]),
+                    listings_df(spark, big_city(300)))
+    # These two measure the input; their small files are no step's.
+    assert run.searchable_size[0] == 1 and not run.summarized
+    before = shuffled()
+    assert "n" in run.bounds.columns
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
